@@ -102,25 +102,42 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
-    def _next_segment(self, name: str, kind: str) -> str:
+    def _next_segment(self, name: str, kind: str, tag: str | None) -> str:
         seq = max((s.seq for s in self.segments(name)), default=0) + 1
-        return f"{self.table_path(name)}/{seq:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-
-    def _write(self, name: str, df: DataFrame, kind: str) -> str:
+        return f"{self.table_path(name)}/{seq:08d}-{kind}-{tag or uuid.uuid4().hex[:12]}"
+
+    def committed_tag(self, name: str, tag: str) -> str | None:
+        """Path of a complete segment written under ``tag``, if any."""
+        for s in self.segments(name):
+            if s.complete and s.path.endswith(f"-{tag}"):
+                return s.path
+        return None
+
+    def _write(self, name: str, df: DataFrame, kind: str, tag: str | None = None) -> str:
+        if tag is not None:
+            if not re.fullmatch(r"[0-9a-f]+", tag):
+                raise ValueError("a segment tag is lower-case hexadecimal")
+            done = self.committed_tag(name, tag)
+            if done:
+                return done
         schema = schemas.TABLES.get(name)
         if schema is not None:
             df = conform(df, schema)
-        path = self._next_segment(name, kind)
+        path = self._next_segment(name, kind, tag)
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def overwrite(self, name: str, df: DataFrame) -> str:
-        """Replace a table as a whole; readers switch only when the write commits."""
-        return self._write(name, df, "base")
+    def overwrite(self, name: str, df: DataFrame, tag: str | None = None) -> str:
+        """Replace a table as a whole; readers switch only when the write commits.
+
+        With a ``tag``, a write already committed under that tag is not repeated, which
+        makes a replayed streaming batch a no-op.
+        """
+        return self._write(name, df, "base", tag)
 
-    def append(self, name: str, df: DataFrame) -> str:
-        """Add rows to a table; a stopped append adds nothing."""
-        return self._write(name, df, "append")
+    def append(self, name: str, df: DataFrame, tag: str | None = None) -> str:
+        """Add rows to a table; a stopped append adds nothing. ``tag`` as for ``overwrite``."""
+        return self._write(name, df, "append", tag)
 
     def compact(self, name: str, files: int | None = None) -> str:
         """Rewrite a table's segments as one base segment, to cut small files."""
