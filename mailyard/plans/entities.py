@@ -127,3 +127,84 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+# Reference SQL (DuckDB) over the tables as views, used by the tests to check these jobs.
+
+# One mention per chunk of the tagger output, as ``flatten_annotations`` computes it.
+FLATTEN_ANNOTATIONS_SQL = """
+WITH typed AS (
+  SELECT id, coalesce(finished_ner_chunk, []) AS chunks,
+         list_transform(list_filter(coalesce(finished_ner_chunk_metadata, []), lambda p: p._1 = 'entity'),
+                        lambda p: p._2) AS types
+  FROM ner_output
+), positions AS (
+  SELECT id, chunks, types, unnest(range(0, greatest(len(chunks), len(types)))) AS pos FROM typed
+)
+SELECT id, CAST(pos AS INTEGER) AS pos, chunks[pos + 1] AS finished_ner_chunk, types[pos + 1] AS entity_type
+FROM positions
+"""
+
+# Mentions of PER, ORG or LOC with a chunk, of messages present in emails.
+_STORE_MENTIONS_SQL = f"""
+store_mentions AS (
+  SELECT m.* FROM ({FLATTEN_ANNOTATIONS_SQL}) m
+  WHERE m.finished_ner_chunk IS NOT NULL AND m.entity_type IN ('PER', 'ORG', 'LOC')
+    AND EXISTS (SELECT 1 FROM emails e WHERE e.id = m.id)
+)"""
+
+ENTITIES_FROM_TAGGER_OUTPUT_SQL = f"""
+SELECT id,
+  coalesce(list(finished_ner_chunk ORDER BY pos, finished_ner_chunk)
+           FILTER (WHERE entity_type = 'LOC' AND finished_ner_chunk IS NOT NULL), []) AS loc,
+  coalesce(list(finished_ner_chunk ORDER BY pos, finished_ner_chunk)
+           FILTER (WHERE entity_type = 'ORG' AND finished_ner_chunk IS NOT NULL), []) AS org,
+  coalesce(list(finished_ner_chunk ORDER BY pos, finished_ner_chunk)
+           FILTER (WHERE entity_type = 'PER' AND finished_ner_chunk IS NOT NULL), []) AS per
+FROM ({FLATTEN_ANNOTATIONS_SQL}) GROUP BY id
+"""
+
+TOP_ENTITIES_SQL = f"""
+WITH {_STORE_MENTIONS_SQL},
+counts AS (
+  SELECT entity_type, finished_ner_chunk AS chunk, count(*) AS mentions, count(DISTINCT id) AS messages
+  FROM store_mentions GROUP BY entity_type, finished_ner_chunk
+)
+SELECT entity_type, CAST(rank AS INTEGER) AS rank, chunk, mentions, messages FROM (
+  SELECT *, row_number() OVER (PARTITION BY entity_type ORDER BY mentions DESC, chunk ASC) AS rank FROM counts
+) WHERE rank <= 20
+"""
+
+ENTITY_MENTIONS_BY_MONTH_SQL = f"""
+WITH {_STORE_MENTIONS_SQL}
+SELECT date_trunc('month', e.date) AS month, m.entity_type, count(*) AS mentions, count(DISTINCT m.id) AS messages
+FROM store_mentions m JOIN emails e ON e.id = m.id
+GROUP BY ALL
+"""
+
+ENTITY_COOCCURRENCE_SQL = f"""
+WITH {_STORE_MENTIONS_SQL},
+people AS (SELECT DISTINCT id, finished_ner_chunk AS person FROM store_mentions WHERE entity_type = 'PER'),
+orgs AS (SELECT DISTINCT id, finished_ner_chunk AS organisation FROM store_mentions WHERE entity_type = 'ORG')
+SELECT person, organisation, count(*) AS messages
+FROM people JOIN orgs USING (id)
+GROUP BY person, organisation HAVING count(*) >= 2
+"""
+
+MESSAGES_MENTIONING_SQL = f"""
+WITH {_STORE_MENTIONS_SQL},
+top_org AS (
+  SELECT finished_ner_chunk AS name FROM store_mentions WHERE entity_type = 'ORG'
+  GROUP BY finished_ner_chunk ORDER BY count(*) DESC, finished_ner_chunk ASC LIMIT 1
+),
+mentions AS (
+  SELECT m.* FROM ({FLATTEN_ANNOTATIONS_SQL}) m WHERE EXISTS (SELECT 1 FROM emails e WHERE e.id = m.id)
+),
+hits AS (
+  SELECT id, list_sort(list_distinct(list(entity_type))) AS entity_types FROM mentions
+  WHERE lower(regexp_replace(finished_ner_chunk, '^\\s+|\\s+$', '', 'g'))
+      = lower(regexp_replace((SELECT name FROM top_org), '^\\s+|\\s+$', '', 'g'))
+  GROUP BY id
+)
+SELECT e.id, e.date, e.subject, h.entity_types FROM emails e JOIN hits h ON h.id = e.id
+"""

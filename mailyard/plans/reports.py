@@ -243,3 +243,151 @@ def spam_senders(spark: SparkSession, source_dir: str, k: int = 50) -> DataFrame
     shares = _spam_share(df, "sender").filter(F.col("flagged") > 0)
     return ranked_top(shares, k, F.desc("flagged"), F.asc("sender")) \
         .select("rank", "sender", "flagged", "messages", "ratio")
+
+
+# Reference SQL (DuckDB) over the tables as views, used by the tests to check these reports.
+
+def _reduced(item: str) -> str:
+    """SQL for an address item reduced to the text in its last <...>, trimmed, lower-cased."""
+    return (
+        f"lower(regexp_replace(CASE WHEN regexp_matches({item}, '<[^<]*>[^<]*$') "
+        f"THEN regexp_extract({item}, '<([^<]*)>[^<]*$', 1) ELSE {item} END, '^\\s+|\\s+$', '', 'g'))"
+    )
+
+
+_SENDER_SQL = _reduced('"from"')
+_RECIPIENTS_SQL = (
+    "list_distinct(list_filter(list_transform(flatten([coalesce(\"to\", []), coalesce(cc, []), coalesce(bcc, [])]), "
+    f"lambda x: {_reduced('x')}), lambda a: a <> ''))"
+)
+_MAILBOX_SQL = (
+    "CASE WHEN regexp_matches(filepath, 'maildir/') "
+    "THEN url_decode(regexp_extract(filepath, 'maildir/([^/]*)', 1)) END"
+)
+_FLAGS_SQL = """
+flags AS (
+  SELECT id, bool_or(CASE WHEN len(category) > 0 THEN coalesce(category[1].result = 'spam', false) END) AS is_spam
+  FROM spam_scores GROUP BY id
+)"""
+
+TOP_SENDERS_SQL = f"""
+WITH c AS (
+  SELECT sender, count(*) AS messages, min(date) AS first_date, max(date) AS last_date
+  FROM (SELECT {_SENDER_SQL} AS sender, date FROM emails) WHERE sender <> '' GROUP BY sender
+)
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, sender ASC) AS INTEGER) AS rank,
+       sender, messages, first_date, last_date
+FROM c ORDER BY rank LIMIT 100
+"""
+
+SENDER_LOOKUP_SQL = f"""
+WITH s AS (SELECT *, {_SENDER_SQL} AS sender FROM emails),
+top AS (SELECT sender FROM s WHERE sender <> '' GROUP BY sender ORDER BY count(*) DESC, sender ASC LIMIT 1)
+SELECT id, date, "from", subject, filepath FROM s WHERE sender = (SELECT sender FROM top)
+"""
+
+RECIPIENT_LOOKUP_SQL = f"""
+WITH e AS (SELECT *, {_RECIPIENTS_SQL} AS rcpts FROM emails),
+top AS (
+  SELECT r FROM (SELECT unnest(rcpts) AS r FROM e) GROUP BY r ORDER BY count(*) DESC, r ASC LIMIT 1
+),
+w AS (SELECT e.*, (SELECT r FROM top) AS wanted FROM e),
+marked AS (
+  SELECT id, date, "from", subject,
+    list_filter([
+      CASE WHEN coalesce(len(list_filter(bcc, lambda x: {_reduced('x')} = wanted)) > 0, false) THEN 'bcc' END,
+      CASE WHEN coalesce(len(list_filter(cc, lambda x: {_reduced('x')} = wanted)) > 0, false) THEN 'cc' END,
+      CASE WHEN coalesce(len(list_filter("to", lambda x: {_reduced('x')} = wanted)) > 0, false) THEN 'to' END
+    ], lambda f: f IS NOT NULL) AS fields
+  FROM w
+)
+SELECT * FROM marked WHERE len(fields) > 0
+"""
+
+MAILBOX_MONTHLY_VOLUME_SQL = f"""
+SELECT {_MAILBOX_SQL} AS mailbox, date_trunc('month', date) AS month, count(*) AS messages,
+       count(DISTINCT CASE WHEN sender <> '' THEN sender END) AS distinct_senders
+FROM (SELECT *, {_SENDER_SQL} AS sender FROM emails)
+GROUP BY 1, 2
+"""
+
+CORRESPONDENCE_EDGES_SQL = f"""
+SELECT sender, recipient, count(*) AS messages FROM (
+  SELECT sender, unnest(rcpts) AS recipient
+  FROM (SELECT {_SENDER_SQL} AS sender, {_RECIPIENTS_SQL} AS rcpts FROM emails)
+  WHERE sender <> ''
+) GROUP BY sender, recipient
+"""
+
+SENDER_DOMAINS_SQL = f"""
+SELECT CASE WHEN sender LIKE '%@%' THEN regexp_extract(sender, '@([^@]*)$', 1) END AS domain,
+       count(*) AS messages, count(DISTINCT CASE WHEN sender <> '' THEN sender END) AS senders,
+       min(date) AS first_date, max(date) AS last_date
+FROM (SELECT {_SENDER_SQL} AS sender, date FROM emails)
+GROUP BY 1
+"""
+
+INTEGRITY_REPORT_SQL = """
+SELECT 'duplicate_id' AS rule, CAST(coalesce(sum(n), 0) AS BIGINT) AS violations
+  FROM (SELECT count(*) AS n FROM emails GROUP BY id HAVING count(*) > 1)
+UNION ALL
+SELECT 'empty_from', count(*) FROM emails WHERE "from" IS NULL OR regexp_replace("from", '\\s', '', 'g') = ''
+UNION ALL
+SELECT 'duplicate_filepath', CAST(coalesce(sum(n), 0) AS BIGINT)
+  FROM (SELECT count(*) AS n FROM emails GROUP BY filepath HAVING count(*) > 1)
+UNION ALL
+SELECT 'orphan_entities', count(*) FROM ner_output n WHERE NOT EXISTS (SELECT 1 FROM emails e WHERE e.id = n.id)
+UNION ALL
+SELECT 'orphan_spam', count(*) FROM spam_scores s WHERE NOT EXISTS (SELECT 1 FROM emails e WHERE e.id = s.id)
+UNION ALL
+SELECT 'repeated_spam_id', CAST(coalesce(sum(n), 0) AS BIGINT)
+  FROM (SELECT count(*) AS n FROM spam_scores GROUP BY id HAVING count(*) > 1)
+"""
+
+PENDING_ANALYSIS_SQL = """
+SELECT * FROM (
+  SELECT e.id,
+         NOT EXISTS (SELECT 1 FROM spam_scores s WHERE s.id = e.id) AS needs_spam,
+         NOT EXISTS (SELECT 1 FROM ner_output n WHERE n.id = e.id) AS needs_entities
+  FROM emails e
+) WHERE needs_spam OR needs_entities
+"""
+
+MAIL_DIRECTORY_PROFILE_SQL = """
+WITH p AS (
+  SELECT path, max(length) AS length, max(modification_time) AS modification_time FROM mail_files GROUP BY path
+), r AS (
+  SELECT *, regexp_extract(path, 'maildir/(.*)$', 1) AS rel FROM p
+), m AS (
+  SELECT *, split_part(rel, '/', 1) AS mailbox, substr(rel, length(split_part(rel, '/', 1)) + 2) AS rest FROM r
+)
+SELECT mailbox, CASE WHEN contains(rest, '/') THEN regexp_extract(rest, '^(.*)/[^/]*$', 1) ELSE '' END AS folder,
+       count(*) AS files, CAST(sum(length) AS BIGINT) AS bytes, count(*) FILTER (WHERE length = 0) AS empty_files,
+       max(modification_time) AS last_modified
+FROM m GROUP BY 1, 2
+"""
+
+SPAM_RATIO_BY_MAILBOX_SQL = f"""
+WITH {_FLAGS_SQL}
+SELECT {_MAILBOX_SQL} AS mailbox, count(*) AS messages, count(*) FILTER (WHERE f.is_spam) AS flagged,
+       CAST(count(*) FILTER (WHERE f.is_spam) AS DOUBLE) / count(*) AS ratio
+FROM emails e LEFT JOIN flags f ON f.id = e.id GROUP BY 1
+"""
+
+SPAM_RATIO_BY_MONTH_SQL = f"""
+WITH {_FLAGS_SQL}
+SELECT date_trunc('month', e.date) AS month, count(*) AS messages, count(*) FILTER (WHERE f.is_spam) AS flagged,
+       CAST(count(*) FILTER (WHERE f.is_spam) AS DOUBLE) / count(*) AS ratio
+FROM emails e LEFT JOIN flags f ON f.id = e.id GROUP BY 1
+"""
+
+SPAM_SENDERS_SQL = f"""
+WITH {_FLAGS_SQL},
+s AS (
+  SELECT {_SENDER_SQL} AS sender, count(*) AS messages, count(*) FILTER (WHERE f.is_spam) AS flagged
+  FROM emails e LEFT JOIN flags f ON f.id = e.id GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY flagged DESC, sender ASC) AS INTEGER) AS rank, sender, flagged, messages,
+       CAST(flagged AS DOUBLE) / messages AS ratio
+FROM s WHERE sender <> '' AND flagged > 0 ORDER BY rank LIMIT 50
+"""
