@@ -16,13 +16,19 @@ from pyspark.sql import functions as F
 from ..functions import body_prefix, mailbox_of
 from ..operators.language import detect_language, fit_language_model
 from ..session import build_session, fresh_folder
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 from ..store import TableStore
+from .models import load_or_fit
 
 
 def language_model_of_tables(spark: SparkSession, source_dir: str) -> PipelineModel:
-    """A detector fitted on the folder's ``documents`` (text, lang)."""
-    return fit_language_model(read_table(spark, source_dir, "documents").select("text", "lang"))
+    """The detector for the folder's ``documents`` (text, lang), fitted once and then loaded."""
+    documents = table_path(source_dir, "documents")
+    model, _ = load_or_fit(
+        spark, "language", documents,
+        lambda: fit_language_model(spark.read.parquet(documents).select("text", "lang")),
+    )
+    return model
 
 
 def languages_of(emails: DataFrame, model: PipelineModel) -> DataFrame:
