@@ -55,12 +55,20 @@ def add_language(spark: SparkSession, source_dir: str) -> DataFrame:
     return _language_store(spark, source_dir)[1]
 
 
-def count_languages(language: DataFrame) -> DataFrame:
-    """Messages per language, most frequent first (ties by language)."""
-    return language.groupBy("language").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.asc("language"))
+# Messages per language over the language table registered as a view, most frequent first.
+LANGUAGE_COUNTS_SQL = """
+SELECT language, count(*) AS n FROM {view} GROUP BY language ORDER BY n DESC, language ASC
+"""
+
+
+def count_languages(language: DataFrame, view: str = "language") -> DataFrame:
+    """Messages per language, most frequent first (ties by language), in SQL over a view."""
+    language.createOrReplaceTempView(view)
+    return language.sparkSession.sql(LANGUAGE_COUNTS_SQL.format(view=view))
 
 
 def language_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages per detected language of the folder's ``emails``, most frequent first."""
     return count_languages(add_language(spark, source_dir))
 
 

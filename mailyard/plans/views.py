@@ -50,6 +50,12 @@ def analysed_store(spark: SparkSession, source_dir: str) -> TableStore:
     return store
 
 
+def register_views(store: TableStore, names: tuple[str, ...] = ("emails", "language", "is_spam", "entities")) -> None:
+    """Expose store tables as temporary views of the same names for SQL users."""
+    for name in names:
+        store.read(name).createOrReplaceTempView(name)
+
+
 def enriched_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """The combined view of the folder's tables, also registered as the ``enriched_view`` view."""
     return enriched_from_store(analysed_store(spark, source_dir))
