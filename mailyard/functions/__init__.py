@@ -6,6 +6,7 @@ from .text import (
     body_prefix,
     clean_text,
     domain_of,
+    hour_of,
     mailbox_of,
     month_of,
     percent_decode,
@@ -21,6 +22,7 @@ __all__ = [
     "body_prefix",
     "clean_text",
     "domain_of",
+    "hour_of",
     "mailbox_of",
     "month_of",
     "parse_mail_date",

@@ -75,8 +75,15 @@ def mailbox_of(filepath: Column | str = "filepath") -> Column:
 
 
 def month_of(ts: Column | str) -> Column:
-    """First instant of the timestamp's calendar month in the session time zone (UTC)."""
-    return F.date_trunc("month", _col(ts))
+    """First instant of the timestamp's calendar month in UTC, whatever the session time zone."""
+    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    return F.make_timestamp(F.year(utc_wall), F.month(utc_wall), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+
+
+def hour_of(ts: Column | str) -> Column:
+    """The timestamp truncated to its UTC hour."""
+    hour_micros = F.lit(3_600_000_000)
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / hour_micros) * hour_micros)
 
 
 def domain_of(address: Column | str) -> Column:

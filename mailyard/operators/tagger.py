@@ -5,15 +5,20 @@ tagged. Bodies are matched as token sequences: every token that starts with a ca
 letter starts candidate phrases of 1 to ``max_tokens`` tokens, the candidates are joined
 to the gazetteer (Spark broadcasts it when adaptive execution measures it small, else it
 uses a sort-merge join), and overlaps are resolved per message leftmost first, then
-longest. Only names present in the gazetteer are found; a user with a statistical tagger
-can pass its output through ``operators.entities.flatten_annotations`` instead.
+longest. Only names present in the gazetteer are found. A statistical tagger can be
+plugged in with ``tag_with``, which runs it on Arrow batches of texts and returns its raw
+output for ``operators.entities.flatten_annotations``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import schemas
 from ..functions import clean_text, trim_space
 from .entities import KEPT_TYPES
 
@@ -85,3 +90,18 @@ def tag_bodies(texts: DataFrame, gazetteer: DataFrame, max_tokens: int = 6, text
         .select("id", F.col("pos").cast("int"), F.col("m.phrase").alias("finished_ner_chunk"),
                 F.col("m.entity_type").alias("entity_type"))
     )
+
+
+def tag_with(texts: DataFrame, tagger: Callable[[pd.DataFrame], pd.DataFrame], text: str = "text") -> DataFrame:
+    """Run a user's tagger on batches of (id, text) and return its raw output.
+
+    ``tagger`` maps a pandas frame with ``id`` and ``text`` to one with ``id``,
+    ``finished_ner_chunk`` (list of chunks) and ``finished_ner_chunk_metadata`` (list of
+    (key, value) pairs, with ('entity', type) per chunk). It runs inside the executors on
+    Arrow batches, so a model loaded once per Python worker tags many messages per call.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield tagger(batch)
+
+    return texts.select("id", text).withColumnRenamed(text, "text").mapInPandas(run, schemas.NER_OUTPUT)

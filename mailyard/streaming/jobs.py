@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from ..functions import hour_of
 from ..operators.entities import flatten_annotations, pivot_mentions
 from ..operators.spam import flags_from_scores
 from ..plans.ingest import ingest_files
@@ -121,7 +122,7 @@ def start_hourly_arrivals(spark: SparkSession, landing_dir: str, store: TableSto
         .select("path", "modification_time", "length")
     hourly = (
         stream.dropDuplicates(["path"])
-        .groupBy(F.date_trunc("hour", "modification_time").alias("hour"))
+        .groupBy(hour_of("modification_time").alias("hour"))
         .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
     )
 

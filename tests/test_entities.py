@@ -49,3 +49,19 @@ def test_pairs_need_two_messages(spark):
     got = [tuple(r) for r in person_org_pairs(mentions).collect()]
     assert got == [("Ann", "Acme", 2)]
     assert F is not None
+
+
+def test_a_user_tagger_runs_in_batches_and_flattens(spark):
+    import pandas as pd
+
+    from mailyard.operators.tagger import tag_with
+
+    def capitalised_words(batch: pd.DataFrame) -> pd.DataFrame:
+        chunks = [[w for w in (t or "").split() if w[:1].isupper()] for t in batch["text"]]
+        meta = [[{"_1": "entity", "_2": "PER"} for _ in c] for c in chunks]
+        return pd.DataFrame({"id": batch["id"], "finished_ner_chunk": chunks, "finished_ner_chunk_metadata": meta})
+
+    texts = spark.createDataFrame([(1, "hello Ann and Bob"), (2, None)], "id long, text string")
+    got = [(r.id, r.pos, r.finished_ner_chunk) for r in flatten_annotations(tag_with(texts, capitalised_words))
+           .orderBy("id", "pos").collect()]
+    assert got == [(1, 0, "Ann"), (1, 1, "Bob")]

@@ -90,3 +90,19 @@ def test_mailbox_is_percent_decoded_without_plus_rule(spark):
     path = "file:/srv/store/maildir/r%C3%A9sum+%20x/inbox/1."
     assert _one(spark, mailbox_of, path) == "résum+ x"
     assert _one(spark, mailbox_of, "/no/such/layout") is None
+
+
+def test_month_and_hour_are_utc_in_any_session_zone(spark):
+    from mailyard.functions import hour_of, month_of
+
+    df = spark.createDataFrame([(986081400000000,)], "m long").select(F.timestamp_micros("m").alias("t"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        seen = set()
+        for tz in ["UTC", "Asia/Kolkata", "America/Los_Angeles"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            r = df.select(F.unix_micros(month_of("t")).alias("m"), F.unix_micros(hour_of("t")).alias("h")).first()
+            seen.add((r.m, r.h))
+        assert seen == {(983404800000000, 986079600000000)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
