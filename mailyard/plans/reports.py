@@ -391,3 +391,78 @@ SELECT CAST(row_number() OVER (ORDER BY flagged DESC, sender ASC) AS INTEGER) AS
        CAST(flagged AS DOUBLE) / messages AS ratio
 FROM s WHERE sender <> '' AND flagged > 0 ORDER BY rank LIMIT 50
 """
+
+
+def copy_key() -> F.Column:
+    """SHA-256 of sender, subject and body as stored (nulls kept distinct from '')."""
+    def part(c: str):
+        return F.coalesce(F.col(f"`{c}`"), F.lit("\u0001"))
+
+    return F.sha2(F.concat_ws("\u0000", part("from"), part("subject"), part("body")), 256)
+
+
+def duplicate_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored messages that have an exact copy (same sender, subject and body), with the
+    size of their copy group.
+
+    Group sizes are counted with a partial aggregation and joined back on the key, so one
+    group holding a large share of the store never collects its members in one task;
+    adaptive execution splits such a skewed join partition.
+    """
+    keyed = _emails(spark, source_dir).select("id", "filepath", copy_key().alias("copy_key"))
+    sizes = keyed.groupBy("copy_key").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    return keyed.join(sizes, "copy_key").select("id", "filepath", "copy_key", "copies")
+
+
+# Reply and forward markers at the start of a subject, repeated.
+REPLY_PREFIX = r"(?i)^\s*((re|fw|fwd)\s*(\[\d+\])?\s*:\s*)+"
+
+
+def thread_subject(subject: F.Column) -> F.Column:
+    """Subject without leading reply/forward markers, trimmed and lower-cased."""
+    return F.lower(trim_space(F.regexp_replace(subject, REPLY_PREFIX, "")))
+
+
+def subject_threads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conversations grouped by subject without reply and forward markers.
+
+    One row per non-empty thread subject: messages, replies (messages whose subject had a
+    marker), distinct non-empty senders, and the first and last sent dates.
+    """
+    df = with_sender(_emails(spark, source_dir)).select(
+        thread_subject(F.col("subject")).alias("thread"),
+        F.col("subject").rlike(REPLY_PREFIX).alias("is_reply"),
+        "sender", "date",
+    )
+    return df.filter(F.col("thread") != "").groupBy("thread").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if("is_reply").alias("replies"),
+        F.countDistinct(F.when(F.col("sender") != "", F.col("sender"))).alias("senders"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+
+
+DUPLICATE_MESSAGES_SQL = """
+WITH keyed AS (
+  SELECT id, filepath,
+         sha256(concat_ws(chr(0), coalesce("from", chr(1)), coalesce(subject, chr(1)), coalesce(body, chr(1)))) AS copy_key
+  FROM emails
+), sizes AS (
+  SELECT copy_key, count(*) AS copies FROM keyed GROUP BY copy_key HAVING count(*) > 1
+)
+SELECT k.id, k.filepath, k.copy_key, s.copies FROM keyed k JOIN sizes s USING (copy_key)
+"""
+
+SUBJECT_THREADS_SQL = f"""
+WITH t AS (
+  SELECT lower(regexp_replace(regexp_replace(subject, '^\\s*((re|fw|fwd)\\s*(\\[\\d+\\])?\\s*:\\s*)+', '', 'i'),
+                              '^\\s+|\\s+$', '', 'g')) AS thread,
+         regexp_matches(subject, '^\\s*((re|fw|fwd)\\s*(\\[\\d+\\])?\\s*:\\s*)+', 'i') AS is_reply,
+         {_SENDER_SQL} AS sender, date
+  FROM emails
+)
+SELECT thread, count(*) AS messages, count(*) FILTER (WHERE is_reply) AS replies,
+       count(DISTINCT CASE WHEN sender <> '' THEN sender END) AS senders, min(date) AS first_date, max(date) AS last_date
+FROM t WHERE thread <> '' GROUP BY thread
+"""
