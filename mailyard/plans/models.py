@@ -17,12 +17,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from ..session import checkpoint_root, fresh_folder
-from ..store import _hadoop_fs, path_exists
+from ..store import hadoop_fs, path_exists
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Hash of the (path, size, modification time) of every file below ``path``."""
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     files = fs.listFiles(hpath, True)
     parts = []
     while files.hasNext():
@@ -41,7 +41,7 @@ def publish(spark: SparkSession, model: PipelineModel, target: str) -> str:
         return target
     staged = fresh_folder(spark, "model-staging")
     model.write().save(staged)
-    fs, src = _hadoop_fs(spark, staged)
+    fs, src = hadoop_fs(spark, staged)
     dst = spark._jvm.org.apache.hadoop.fs.Path(target)
     fs.mkdirs(dst.getParent())
     return target if fs.rename(src, dst) else staged

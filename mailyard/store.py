@@ -32,20 +32,20 @@ class Segment:
     complete: bool
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """(name, is_directory) of the entries of a folder; empty when it does not exist."""
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     if not fs.exists(hpath):
         return []
     return [(st.getPath().getName(), bool(st.isDirectory())) for st in fs.listStatus(hpath)]
