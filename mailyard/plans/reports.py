@@ -133,20 +133,40 @@ def sender_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_correspondents(spark: SparkSession, source_dir: str, rsd: float = 0.02) -> DataFrame:
-    """Per mailbox: exact message count and a HyperLogLog++ estimate of distinct addresses.
+# Below this estimated number of addresses a mailbox is counted exactly: there one sketch
+# register collision would already be a large relative error.
+EXACT_BELOW = 5000
 
-    With a relative standard deviation of 2%, a 10% error is five deviations away. One
-    pass: each row expands to its addresses, and the first expanded row of a message counts
-    it.
+
+def approx_distinct_correspondents(spark: SparkSession, source_dir: str, rsd: float = 0.02,
+                                   exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Per mailbox: exact message count and the number of distinct addresses involved.
+
+    Each mailbox gets a HyperLogLog++ estimate (relative standard deviation 2%, so a 10%
+    error is five deviations away). Mailboxes whose estimate is below ``exact_below`` are
+    recounted exactly from their distinct (mailbox, address) pairs, a narrow shuffle bounded
+    by ``exact_below`` pairs per such mailbox. Each row expands to its addresses, and the
+    first expanded row of a message counts it.
     """
     df = with_sender(_emails(spark, source_dir))
     sender = F.when(F.col("sender") != "", F.array("sender")).otherwise(F.array().cast("array<string>"))
     addresses = F.array_distinct(F.concat(sender, recipients_of(*RECIPIENT_FIELDS)))
     exploded = df.select(mailbox_of("filepath").alias("mailbox"), F.posexplode_outer(addresses).alias("pos", "address"))
-    return exploded.groupBy("mailbox").agg(
+    estimates = exploded.groupBy("mailbox").agg(
         F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("messages"),
-        F.approx_count_distinct("address", rsd).cast("double").alias("addresses"),
+        F.approx_count_distinct("address", rsd).alias("estimate"),
+    )
+    small = estimates.filter(F.col("estimate") < exact_below).select("mailbox")
+    exact = (
+        exploded.filter(F.col("address").isNotNull())
+        .join(small, exploded["mailbox"].eqNullSafe(small["mailbox"]), "left_semi")
+        .select("mailbox", "address").distinct()
+        .groupBy("mailbox").agg(F.count(F.lit(1)).alias("exact"))
+    )
+    return (
+        estimates.join(exact, estimates["mailbox"].eqNullSafe(exact["mailbox"]), "left")
+        .select(estimates["mailbox"], "messages",
+                F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("addresses"))
     )
 
 
