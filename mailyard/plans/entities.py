@@ -109,7 +109,7 @@ def messages_mentioning_top_org(spark: SparkSession, source_dir: str, name: str
     return messages_mentioning(mentions, emails, name)
 
 
-# Reference SQL (DuckDB) over the tables as views, used by the tests to check these jobs.
+# Check SQL (DuckDB) over the tables as views: the tests compare these jobs with it.
 
 # One mention per chunk of the tagger output, as ``flatten_annotations`` computes it.
 FLATTEN_ANNOTATIONS_SQL = """

@@ -265,7 +265,7 @@ def spam_senders(spark: SparkSession, source_dir: str, k: int = 50) -> DataFrame
         .select("rank", "sender", "flagged", "messages", "ratio")
 
 
-# Reference SQL (DuckDB) over the tables as views, used by the tests to check these reports.
+# Check SQL (DuckDB) over the tables as views: the tests compare these reports with it.
 
 def _reduced(item: str) -> str:
     """SQL for an address item reduced to the text in its last <...>, trimmed, lower-cased."""
