@@ -42,3 +42,26 @@ def test_message_ids_cover_every_listed_path(spark, odd):
     assert ids.count() == listed == ids.select("id").distinct().count()
     stored = read_table(spark, odd, "emails").select("id")
     assert ids.join(stored, "id", "left_semi").count() == 0
+
+
+def test_attachment_inventory_matches_a_plain_python_count(spark, data_root):
+    import collections
+
+    import duckdb
+
+    from mailyard.operators.mime import parse_mail_bytes
+
+    source = os.path.join(data_root, "sf0.01")
+    rows = duckdb.connect().execute(
+        f"SELECT DISTINCT path, content FROM '{source}/mail_files.parquet' WHERE length > 0").fetchall()
+    expected = collections.defaultdict(lambda: [0, set(), 0])
+    for path, content in rows:
+        mailbox = path.split("maildir/", 1)[1].split("/", 1)[0]
+        for a in parse_mail_bytes(bytes(content))["attachments"] or []:
+            e = expected[(mailbox, a["content_type"])]
+            e[0] += 1
+            e[1].add(path)
+            e[2] += a["size"]
+    got = {(r.mailbox, r.content_type): (r.attachments, r.messages, r.bytes)
+           for r in mail.attachment_inventory(spark, source).collect()}
+    assert got == {k: (v[0], len(v[1]), v[2]) for k, v in expected.items()}
