@@ -37,9 +37,17 @@ def trim_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _OUTER_SPACE, "")
 
 
-def split_recipients(c: Column | str) -> Column:
-    """Split a recipient header at every comma and strip each item; null stays null."""
-    return F.transform(F.split(_col(c), ",", -1), lambda x: F.regexp_replace(x, _ITEM_SPACE, ""))
+# A comma followed by an even number of double quotes, that is, one outside quoted names.
+_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def split_recipients(c: Column | str, quote_aware: bool = False) -> Column:
+    """Split a recipient header at every comma and strip each item; null stays null.
+
+    With ``quote_aware``, commas inside double-quoted display names do not split.
+    """
+    separator = _COMMA_OUTSIDE_QUOTES if quote_aware else ","
+    return F.transform(F.split(_col(c), separator, -1), lambda x: F.regexp_replace(x, _ITEM_SPACE, ""))
 
 
 def reduce_address(c: Column | str) -> Column:

@@ -106,3 +106,9 @@ def test_month_and_hour_are_utc_in_any_session_zone(spark):
         assert seen == {(983404800000000, 986079600000000)}
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_quote_aware_split_keeps_quoted_names_whole(spark):
+    df = spark.createDataFrame([('"Doe, J" <j@x>, b@x',), ('a@x,,"x, y, z" <q@x>',)], "v string")
+    rows = df.select(split_recipients("v", quote_aware=True).alias("r")).collect()
+    assert [r.r for r in rows] == [['"Doe, J" <j@x>', "b@x"], ["a@x", "", '"x, y, z" <q@x>']]
