@@ -4,9 +4,9 @@
   state equals one batch ingest of everything (paths already stored are skipped).
 * ``start_spam_flags``: classifier output is flagged and appended to ``is_spam``; after each
   batch the running spam ratio (totals so far) is appended to ``spam_ratio_log``.
-* ``start_entities``: tagger output is flattened and appended to ``temp_entities``; the
-  ``entities`` rows of the batch's ids are rebuilt from all their stored mentions and
-  replace the old rows.
+* ``start_entities``: tagger output is flattened and appended to ``temp_entities``; each
+  message's mention lists are kept in streaming state and the rows of the batch's ids are
+  appended to ``entities_log``, whose newest row per id is the current entities row.
 * ``start_language``: newly stored messages get a language row each.
 * ``start_hourly_arrivals``: files and bytes per hour of file time, counting each path
   once and dropping nothing for arriving late; the ``hourly_arrivals`` table is updated
@@ -15,14 +15,16 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from .. import schemas
 from ..functions import hour_of
-from ..operators.entities import flatten_annotations, pivot_mentions
+from ..operators.entities import flatten_annotations
 from ..operators.spam import flags_from_scores
 from ..plans.ingest import ingest_files
 from ..plans.language import languages_of
@@ -84,21 +86,80 @@ def start_spam_flags(spark: SparkSession, landing_dir: str, store: TableStore, c
     return start(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
+ENTITY_LISTS = T.StructType([
+    T.StructField("loc", T.ArrayType(T.StringType())),
+    T.StructField("org", T.ArrayType(T.StringType())),
+    T.StructField("per", T.ArrayType(T.StringType())),
+])
+
+ENTITIES_LOG = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("loc", T.ArrayType(T.StringType())),
+    T.StructField("org", T.ArrayType(T.StringType())),
+    T.StructField("per", T.ArrayType(T.StringType())),
+    T.StructField("version", T.LongType()),
+])
+
+_LIST_OF = {"LOC": 0, "ORG": 1, "PER": 2}
+
+
+def _accumulate_mentions(key, batches, state):
+    """Add a message's new mentions to its kept lists and emit its updated row."""
+    lists = [list(x) for x in state.get] if state.exists else [[], [], []]
+    for pdf in batches:
+        for entity_type, chunk in zip(pdf["entity_type"], pdf["finished_ner_chunk"]):
+            slot = _LIST_OF.get(entity_type) if isinstance(entity_type, str) else None
+            if slot is not None and isinstance(chunk, str):
+                lists[slot].append(chunk)
+    state.update(tuple(lists))
+    yield pd.DataFrame({"id": [key[0]], "loc": [lists[0]], "org": [lists[1]], "per": [lists[2]]})
+
+
+def current_entities(store: TableStore) -> DataFrame:
+    """The entities table kept by ``start_entities``: the newest row of each id."""
+    log = store.read("entities_log", ENTITIES_LOG)
+    latest = log.groupBy("id").agg(F.max_by(F.struct("loc", "org", "per"), "version").alias("e"))
+    return latest.select("id", "e.loc", "e.org", "e.per")
+
+
+def compact_entities(store: TableStore) -> str:
+    """Write the current rows as the ``entities`` table and restart the log from them.
+
+    Run it while the stream is stopped, so no batch lands between the two writes.
+    """
+    current = current_entities(store)
+    path = store.overwrite("entities", current)
+    store.overwrite("entities_log", store.read("entities").withColumn("version", F.lit(-1).cast("long")))
+    return path
+
+
 def start_entities(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str,
                    files_per_batch: int | None = None, available_now: bool = False):
-    """Keep ``entities`` current as tagger output lands, replacing the rows of changed ids."""
+    """Keep the entities rows current as tagger output lands; returns two streaming queries.
+
+    One appends each batch's mentions to ``temp_entities``. The other keeps every message's
+    mention lists in streaming state (on disk, keyed by id) and appends only the rows of the
+    ids in the batch to ``entities_log``, versioned by batch; ``current_entities`` reads the
+    newest row per id. Work per batch follows the batch, not the table.
+    """
+    use_disk_state(spark)
     stream = landing_stream(spark, landing_dir, schemas.NER_OUTPUT, files_per_batch)
+    mentions = flatten_annotations(stream)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if store.committed_tag("entities", batch_tag(checkpoint, batch_id, 1)):
-            return
-        store.append("temp_entities", flatten_annotations(batch), batch_tag(checkpoint, batch_id, 0))
-        touched = batch.select("id").distinct()
-        rebuilt = pivot_mentions(store.read("temp_entities").join(touched, "id", "left_semi"))
-        kept = store.read("entities").join(touched, "id", "left_anti")
-        store.overwrite("entities", kept.unionByName(rebuilt), batch_tag(checkpoint, batch_id, 1))
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        store.append("temp_entities", batch, batch_tag(f"{checkpoint}/mentions", batch_id, 0))
 
-    return start(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("version", F.lit(batch_id).cast("long"))
+        store.append("entities_log", rows, batch_tag(f"{checkpoint}/entities", batch_id, 0))
+
+    rows = mentions.groupBy("id").applyInPandasWithState(
+        _accumulate_mentions, schemas.ENTITIES, ENTITY_LISTS, "update", GroupStateTimeout.NoTimeout,
+    )
+    return [
+        start(mentions.writeStream.foreachBatch(stage), f"{checkpoint}/mentions", available_now),
+        start(rows.writeStream.outputMode("update").foreachBatch(publish), f"{checkpoint}/entities", available_now),
+    ]
 
 
 def start_language(spark: SparkSession, landing_dir: str, model: PipelineModel, store: TableStore,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from mailyard import schemas
+from mailyard.operators.entities import flatten_annotations
 from mailyard.plans import database, views
 from mailyard.plans.entities import entities_from_tagger_output
 from mailyard.plans.spam import spam_flags_from_scores
@@ -52,12 +53,18 @@ def test_spam_stream_restarts_without_loss_or_repeats(spark, odd):
 def test_entity_stream_upserts_to_the_batch_result(spark, odd):
     landing = _land(spark, conform(read_table(spark, odd, "ner_output"), schemas.NER_OUTPUT), 3)
     store = TableStore(spark, fresh_folder(spark, "store-test"))
-    jobs.start_entities(spark, landing, store, fresh_folder(spark, "checkpoint-test"), 1, True).awaitTermination()
+    for query in jobs.start_entities(spark, landing, store, fresh_folder(spark, "checkpoint-test"), 1, True):
+        query.awaitTermination()
 
     def norm(df):
         return sorted(repr((r.id, sorted(r.loc), sorted(r.org), sorted(r.per))) for r in df.collect())
 
-    assert norm(store.read("entities")) == norm(entities_from_tagger_output(spark, odd))
+    expected = norm(entities_from_tagger_output(spark, odd))
+    assert norm(jobs.current_entities(store)) == expected
+    staged = sorted(map(repr, store.read("temp_entities").collect()))
+    assert staged == sorted(map(repr, flatten_annotations(read_table(spark, odd, "ner_output")).collect()))
+    jobs.compact_entities(store)
+    assert norm(store.read("entities")) == expected and norm(jobs.current_entities(store)) == expected
 
 
 def test_database_round_trip_is_exact(spark, odd):
