@@ -164,13 +164,17 @@ def start_entities(spark: SparkSession, landing_dir: str, store: TableStore, che
 
 def start_language(spark: SparkSession, landing_dir: str, model: PipelineModel, store: TableStore,
                    checkpoint: str, files_per_batch: int | None = None, available_now: bool = False):
-    """Detect the language of stored messages as they land; one row per new id."""
-    stream = landing_stream(spark, landing_dir, schemas.EMAILS, files_per_batch).select("id", "body")
+    """Detect the language of stored messages as they land; one row per id.
+
+    Ids already seen are dropped by the stream's own state (on disk, keyed by id), so a
+    batch's work follows the batch and never rereads the language table.
+    """
+    use_disk_state(spark)
+    stream = landing_stream(spark, landing_dir, schemas.EMAILS, files_per_batch) \
+        .select("id", "body").dropDuplicates(["id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        known = store.read("language").select("id")
-        new = batch.dropDuplicates(["id"]).join(known, "id", "left_anti")
-        store.append("language", languages_of(new, model), batch_tag(checkpoint, batch_id, 0))
+        store.append("language", languages_of(batch, model), batch_tag(checkpoint, batch_id, 0))
 
     return start(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
 
