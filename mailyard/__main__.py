@@ -1,6 +1,6 @@
 """Command line: ``python -m mailyard <job> [options]``.
 
-Jobs: ingest, language, entities, spam. Under spark-submit, ship the package with
+Jobs: ingest, language, entities, spam, database. Under spark-submit, ship the package with
 ``--py-files`` and run this file.
 """
 
@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import sys
 
-from mailyard.plans import entities, ingest, language, spam
+from mailyard.plans import database, entities, ingest, language, spam
 
-JOBS = {"ingest": ingest.main, "language": language.main, "entities": entities.main, "spam": spam.main}
+JOBS = {"ingest": ingest.main, "language": language.main, "entities": entities.main, "spam": spam.main,
+        "database": database.main}
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -70,3 +70,15 @@ def test_entity_stream_upserts_to_the_batch_result(spark, odd):
 def test_database_round_trip_is_exact(spark, odd):
     got = sorted(map(repr, database.store_to_database(spark, odd).collect()))
     assert got == sorted(map(repr, read_table(spark, odd, "emails").collect()))
+
+
+def test_export_store_writes_every_analysis(spark, odd):
+    from mailyard.sources.jdbc import read_table_in_ranges
+
+    store = views.analysed_store(spark, odd)
+    url = database.embedded_database_url()
+    props = {"driver": database.EMBEDDED_DRIVER}
+    assert database.export_store(store, url, props) == ["emails", "language", "is_spam", "entities", "temp_entities"]
+    database.export_store(store, url, props)
+    back = read_table_in_ranges(spark, url, "entities", schemas.ENTITIES, "id", 4, props)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, store.read("entities").collect()))
