@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from mailyard.operators.entities import flatten_annotations, person_org_pairs, pivot_mentions
 from mailyard.operators.tagger import tag_bodies
 
@@ -48,7 +46,6 @@ def test_pairs_need_two_messages(spark):
         "id long, finished_ner_chunk string, entity_type string")
     got = [tuple(r) for r in person_org_pairs(mentions).collect()]
     assert got == [("Ann", "Acme", 2)]
-    assert F is not None
 
 
 def test_a_user_tagger_runs_in_batches_and_flattens(spark):
