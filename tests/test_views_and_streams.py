@@ -82,3 +82,24 @@ def test_export_store_writes_every_analysis(spark, odd):
     database.export_store(store, url, props)
     back = read_table_in_ranges(spark, url, "entities", schemas.ENTITIES, "id", 4, props)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, store.read("entities").collect()))
+
+
+def test_ingest_stream_resumes_without_loss_or_repeats(spark, odd):
+    from mailyard.plans.ingest import ingest_mail_directory
+    from mailyard.sources.tables import table_path
+
+    listing = conform(read_table(spark, odd, "mail_files"), schemas.MAIL_FILES)
+    first, second = listing.randomSplit([0.5, 0.5], seed=3)
+    landing = fresh_folder(spark, "landing-test")
+    first.repartition(2).write.parquet(landing)
+    store = TableStore(spark, fresh_folder(spark, "store-test"), {"emails": table_path(odd, "emails")})
+    checkpoint = fresh_folder(spark, "checkpoint-test")
+    jobs.start_ingest(spark, landing, store, checkpoint, 1, available_now=True).awaitTermination()
+    second.repartition(2).write.mode("append").parquet(landing)
+    first.limit(5).write.mode("append").parquet(landing)
+    jobs.start_ingest(spark, landing, store, checkpoint, 1, available_now=True).awaitTermination()
+    original = read_table(spark, odd, "emails").select("id")
+    streamed = store.read("emails").join(original, "id", "left_anti")
+    batch = ingest_mail_directory(spark, odd)
+    assert streamed.count() == streamed.select("filepath").distinct().count()
+    assert sorted(r.filepath for r in streamed.collect()) == sorted(r.filepath for r in batch.collect())
