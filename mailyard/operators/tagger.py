@@ -2,10 +2,10 @@
 
 The gazetteer is a table of (phrase, entity_type), for example the names an earlier model
 tagged. Bodies are matched as token sequences: every token that starts with a capital
-letter starts candidate phrases of 1 to ``max_tokens`` tokens, the candidates are joined
-to the gazetteer (Spark broadcasts it when adaptive execution measures it small, else it
-uses a sort-merge join), and overlaps are resolved per message leftmost first, then
-longest. Only names present in the gazetteer are found. A statistical tagger can be
+letter starts candidate phrases of 1 to n tokens (n: the longest gazetteer phrase), the
+candidates are joined to the gazetteer (Spark broadcasts it when adaptive execution
+measures it small, else it uses a sort-merge join), and overlaps are resolved per message
+leftmost first, then longest. Only names present in the gazetteer are found. A statistical tagger can be
 plugged in with ``tag_with``, which runs it on Arrow batches of texts and returns its raw
 output for ``operators.entities.flatten_annotations``.
 """
@@ -30,7 +30,7 @@ def phrase_key(text) -> F.Column:
     return trim_space(clean_text(text))
 
 
-def gazetteer_from_mentions(mentions: DataFrame, max_tokens: int = 6) -> DataFrame:
+def gazetteer_from_mentions(mentions: DataFrame) -> DataFrame:
     """(phrase, entity_type, n) from mentions; a phrase seen with several types takes its
     most frequent type (ties by type name)."""
     phrases = (
@@ -38,7 +38,6 @@ def gazetteer_from_mentions(mentions: DataFrame, max_tokens: int = 6) -> DataFra
         .select(phrase_key(F.col("finished_ner_chunk")).alias("phrase"), "entity_type")
         .filter(F.col("phrase").rlike("^[A-Z]"))
         .withColumn("n", F.size(F.split("phrase", " ")))
-        .filter(F.col("n") <= max_tokens)
         .groupBy("phrase", "entity_type", "n").count()
     )
     return phrases.groupBy("phrase", "n").agg(
@@ -46,8 +45,14 @@ def gazetteer_from_mentions(mentions: DataFrame, max_tokens: int = 6) -> DataFra
     )
 
 
-def tag_bodies(texts: DataFrame, gazetteer: DataFrame, max_tokens: int = 6, text: str = "text") -> DataFrame:
-    """Mentions (id, pos, finished_ner_chunk, entity_type) of gazetteer phrases in texts."""
+def tag_bodies(texts: DataFrame, gazetteer: DataFrame, max_tokens: int | None = None, text: str = "text") -> DataFrame:
+    """Mentions (id, pos, finished_ner_chunk, entity_type) of gazetteer phrases in texts.
+
+    Candidates run up to ``max_tokens`` tokens, by default the longest gazetteer phrase, so
+    every listed name can be found.
+    """
+    if max_tokens is None:
+        max_tokens = gazetteer.agg(F.max("n")).collect()[0][0] or 1
     tokens = F.split(phrase_key(F.col(text)), " ")
     size = F.size("tokens")
 
