@@ -36,7 +36,8 @@ def _tree(files: dict[str, bytes]) -> str:
 
 def test_scan_reads_every_level_including_underscore_folders(spark):
     files = {"u1/inbox/1.": GOOD, "u1/_sent_mail/2.": GOOD, "u2/in box/deep/_old/3.": GOOD,
-             "u2/résumés/4.": GOOD, "_top/5.": GOOD, "u3/empty/6.": b""}
+             "u2/résumés/4.": GOOD, "_top/5.": GOOD, "u3/empty/6.": b"",
+             "a/b/c/d/e/f/g/h/i/j/k/l/m/_n/.o/7.": GOOD}
     rows = scan_mail_directory(spark, _tree(files)).collect()
     assert sorted(r.filepath for r in rows) == sorted(k for k, v in files.items() if v)
     assert all(bytes(r.content) == GOOD for r in rows)
