@@ -3,7 +3,8 @@
 * ``start_ingest``: mail files landing as listings are ingested batch by batch; the end
   state equals one batch ingest of everything (paths already stored are skipped).
 * ``start_spam_flags``: classifier output is flagged and appended to ``is_spam``; after each
-  batch the running spam ratio (totals so far) is appended to ``spam_ratio_log``.
+  batch the running spam ratio (the newest log row's totals plus the batch) is appended to
+  ``spam_ratio_log``.
 * ``start_entities``: tagger output is flattened and appended to ``temp_entities``; each
   message's mention lists are kept in streaming state and the rows of the batch's ids are
   appended to ``entities_log``, whose newest row per id is the current entities row.
@@ -70,12 +71,12 @@ def start_spam_flags(spark: SparkSession, landing_dir: str, store: TableStore, c
         counts = session.read.schema(schemas.IS_SPAM).parquet(flags_path).agg(
             F.count_if(F.col("is_spam")).alias("flagged"), F.count(F.lit(1)).alias("rows")
         )
-        log = store.read("spam_ratio_log", SPAM_RATIO_LOG)
-        previous = log.orderBy(F.desc("batch_id")).limit(1).select(
-            F.col("flagged").alias("_f"), F.col("rows").alias("_r")
-        )
-        totals = counts.unionByName(previous.select(F.col("_f").alias("flagged"), F.col("_r").alias("rows"))) \
-            .agg(F.sum("flagged").alias("flagged"), F.sum("rows").alias("rows"))
+        log_paths = store.paths("spam_ratio_log")
+        totals = counts
+        if log_paths:
+            newest = session.read.schema(SPAM_RATIO_LOG).parquet(log_paths[-1]).select("flagged", "rows")
+            totals = counts.unionByName(newest)
+        totals = totals.agg(F.sum("flagged").alias("flagged"), F.sum("rows").alias("rows"))
         row = totals.select(
             F.lit(batch_id).cast("long").alias("batch_id"),
             F.col("flagged").cast("long"), F.col("rows").cast("long"),

@@ -46,8 +46,10 @@ def test_spam_stream_restarts_without_loss_or_repeats(spark, odd):
     got = sorted(map(repr, store.read("is_spam").collect()))
     expected = sorted(map(repr, spam_flags_from_scores(spark, odd).collect()))
     assert got == expected
-    last = store.read("spam_ratio_log", jobs.SPAM_RATIO_LOG).orderBy(F.desc("batch_id")).first()
+    last = spark.read.parquet(store.paths("spam_ratio_log")[-1]).first()
     assert last.rows == len(expected)
+    flagged = sum(1 for r in store.read("is_spam").collect() if r.is_spam)
+    assert last.flagged == flagged and abs(last.ratio - flagged / len(expected)) < 1e-12
 
 
 def test_entity_stream_upserts_to_the_batch_result(spark, odd):
