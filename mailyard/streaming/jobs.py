@@ -48,8 +48,14 @@ HOURLY_ARRIVALS = T.StructType([
 
 def start_ingest(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str,
                  files_per_batch: int | None = None, available_now: bool = False):
-    """Ingest mail file listings (path, modification_time, length, content) as they land."""
-    stream = landing_stream(spark, landing_dir, schemas.MAIL_FILES, files_per_batch)
+    """Ingest mail file listings (path, modification_time, length, content) as they land.
+
+    Each row carries its file and row position, so a batch is de-duplicated on narrow keys
+    like a batch ingest.
+    """
+    stream = landing_stream(spark, landing_dir, schemas.MAIL_FILES, files_per_batch).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest_files(batch.sparkSession, batch, store)
