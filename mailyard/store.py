@@ -68,14 +68,19 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def segments(self, name: str) -> list[Segment]:
+        """All segment folders of a table, oldest first; two file system calls in all."""
+        children = list_children(self.spark, self.table_path(name))
+        if not children:
+            return []
+        fs, _ = hadoop_fs(self.spark, self.table_path(name))
+        markers = fs.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.table_path(name)}/*/_SUCCESS"))
+        committed = {st.getPath().getParent().getName() for st in (markers or [])}
         found = []
-        for child, is_dir in list_children(self.spark, self.table_path(name)):
+        for child, is_dir in children:
             m = _SEGMENT.match(child)
-            if not (is_dir and m):
-                continue
-            path = f"{self.table_path(name)}/{child}"
-            complete = path_exists(self.spark, f"{path}/_SUCCESS")
-            found.append(Segment(int(m.group(1)), m.group(2), path, complete))
+            if is_dir and m:
+                found.append(Segment(int(m.group(1)), m.group(2), f"{self.table_path(name)}/{child}",
+                                     child in committed))
         return sorted(found, key=lambda s: s.seq)
 
     def paths(self, name: str) -> list[str]:
