@@ -23,6 +23,7 @@ from ..operators.entities import (
     store_mentions,
     top_chunks,
 )
+from ..operators.parse import spread
 from ..operators.tagger import gazetteer_from_mentions, tag_bodies
 from ..session import build_session, fresh_folder
 from ..sources.tables import read_table
@@ -36,12 +37,13 @@ def build_entities(mentions: DataFrame, store: TableStore) -> DataFrame:
     return store.read("entities")
 
 
-def run_add_entities(spark: SparkSession, emails: DataFrame, gazetteer: DataFrame, store: TableStore,
-                     partitions: int | None = None) -> DataFrame:
-    """Tag every stored body and write ``temp_entities`` and ``entities``."""
-    texts = emails.select("id", F.col("body").alias("text"))
-    if partitions:
-        texts = texts.repartition(partitions)
+def run_add_entities(spark: SparkSession, emails: DataFrame, gazetteer: DataFrame, store: TableStore) -> DataFrame:
+    """Tag every stored body and write ``temp_entities`` and ``entities``.
+
+    ``emails`` should be a plain scan of the store: bodies are spread over all cores only
+    when that scan has fewer partitions than cores.
+    """
+    texts = spread(emails.select("id", F.col("body").alias("text")), emails)
     return build_entities(tag_bodies(texts, gazetteer), store)
 
 
@@ -71,7 +73,7 @@ def add_entities(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore(spark, fresh_folder(spark, "entities"))
     gazetteer = gazetteer_from_mentions(_mentions(spark, source_dir))
     emails = read_table(spark, source_dir, "emails")
-    return run_add_entities(spark, emails, gazetteer, store, spark.sparkContext.defaultParallelism)
+    return run_add_entities(spark, emails, gazetteer, store)
 
 
 def top_entities(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
@@ -203,7 +205,7 @@ def main(argv: list[str] | None = None) -> None:
         build_entities(flatten_annotations(spark.read.parquet(args.tagger_output)), store)
     else:
         gazetteer = gazetteer_from_mentions(flatten_annotations(spark.read.parquet(args.gazetteer_from)))
-        run_add_entities(spark, store.read("emails"), gazetteer, store, spark.sparkContext.defaultParallelism)
+        run_add_entities(spark, store.read("emails"), gazetteer, store)
 
 
 if __name__ == "__main__":
