@@ -39,3 +39,14 @@ def test_jobs_share_one_store(spark, data_root):
     assert store.read("emails").count() == 2 and store.read("rejects").count() == 1
     assert store.read("language").count() == 2 and store.read("is_spam").count() == 2
     assert store.read("entities").count() > 0
+
+
+def test_compact_keeps_rows_and_leaves_one_segment(spark):
+    from mailyard import schemas
+
+    store = TableStore(spark, fresh_folder(spark, "cli-compact"))
+    for i in range(3):
+        store.append("language", spark.createDataFrame([(i, "en")], schemas.LANGUAGE))
+    main(["compact", "--store", store.root, "--table", "language", "--files", "1"])
+    assert sorted(r.id for r in store.read("language").collect()) == [0, 1, 2]
+    assert len(store.paths("language")) == 1

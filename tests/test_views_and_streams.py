@@ -105,3 +105,21 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark, odd):
     batch = ingest_mail_directory(spark, odd)
     assert streamed.count() == streamed.select("filepath").distinct().count()
     assert sorted(r.filepath for r in streamed.collect()) == sorted(r.filepath for r in batch.collect())
+
+
+def test_language_stream_resumes_with_one_row_per_id(spark, odd):
+    from mailyard.plans.language import language_model_of_tables
+
+    emails = conform(read_table(spark, odd, "emails"), schemas.EMAILS)
+    first, second = emails.randomSplit([0.5, 0.5], seed=5)
+    landing = fresh_folder(spark, "landing-test")
+    first.repartition(2).write.parquet(landing)
+    store = TableStore(spark, fresh_folder(spark, "store-test"))
+    checkpoint = fresh_folder(spark, "checkpoint-test")
+    model = language_model_of_tables(spark, odd)
+    jobs.start_language(spark, landing, model, store, checkpoint, 1, available_now=True).awaitTermination()
+    second.repartition(2).write.mode("append").parquet(landing)
+    first.limit(3).write.mode("append").parquet(landing)
+    jobs.start_language(spark, landing, model, store, checkpoint, 1, available_now=True).awaitTermination()
+    ids = [r.id for r in store.read("language").collect()]
+    assert len(ids) == len(set(ids)) == emails.count()
