@@ -93,3 +93,13 @@ def test_store_keeps_previous_table_when_a_write_stops(spark):
     store.append("language", spark.createDataFrame([(3, "de")], schemas.LANGUAGE), tag="abc1")
     store.append("language", spark.createDataFrame([(3, "de")], schemas.LANGUAGE), tag="abc1")
     assert sorted(tuple(r) for r in store.read("language").collect()) == [(1, "en"), (3, "de")]
+
+
+def test_id_clash_check_finds_repeats_and_taken_ids(spark):
+    from mailyard.operators.ids import first_id_clash
+
+    ids = spark.createDataFrame([(1,), (2,), (3,)], "id long")
+    assert first_id_clash(ids) is None
+    assert first_id_clash(ids.unionByName(spark.createDataFrame([(2,)], "id long"))) == 2
+    taken = spark.createDataFrame([("p", 3)], "filepath string, id long")
+    assert first_id_clash(ids, taken) == 3
