@@ -103,3 +103,12 @@ def test_id_clash_check_finds_repeats_and_taken_ids(spark):
     assert first_id_clash(ids.unionByName(spark.createDataFrame([(2,)], "id long"))) == 2
     taken = spark.createDataFrame([("p", 3)], "filepath string, id long")
     assert first_id_clash(ids, taken) == 3
+
+
+def test_scan_root_may_contain_glob_characters(spark):
+    base = tempfile.mkdtemp(prefix="maildir-test-")
+    root = os.path.join(base, "mail (a+b) [x] {y}")
+    os.makedirs(os.path.join(root, "u", "_sent"))
+    with open(os.path.join(root, "u", "_sent", "1."), "wb") as fh:
+        fh.write(GOOD)
+    assert [r.filepath for r in scan_mail_directory(spark, root).collect()] == ["u/_sent/1."]
