@@ -32,6 +32,14 @@ class Segment:
     complete: bool
 
 
+_GLOB_CHARS = "\\*?[]{}"
+
+
+def glob_literal(path: str) -> str:
+    """A path with Hadoop glob characters escaped, since Spark treats read paths as globs."""
+    return "".join("\\" + c if c in _GLOB_CHARS else c for c in path)
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -73,7 +81,8 @@ class TableStore:
         if not children:
             return []
         fs, _ = hadoop_fs(self.spark, self.table_path(name))
-        markers = fs.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.table_path(name)}/*/_SUCCESS"))
+        pattern = f"{glob_literal(self.table_path(name))}/*/_SUCCESS"
+        markers = fs.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(pattern))
         committed = {st.getPath().getParent().getName() for st in (markers or [])}
         found = []
         for child, is_dir in children:
@@ -105,7 +114,7 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        return reader.parquet(*[glob_literal(p) for p in paths])
 
     def _next_segment(self, name: str, kind: str, tag: str | None) -> str:
         seq = max((s.seq for s in self.segments(name)), default=0) + 1

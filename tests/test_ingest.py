@@ -112,3 +112,9 @@ def test_scan_root_may_contain_glob_characters(spark):
     with open(os.path.join(root, "u", "_sent", "1."), "wb") as fh:
         fh.write(GOOD)
     assert [r.filepath for r in scan_mail_directory(spark, root).collect()] == ["u/_sent/1."]
+
+
+def test_store_root_may_contain_glob_characters(spark):
+    store = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="store-test-"), "store [1]"))
+    store.append("language", spark.createDataFrame([(1, "en")], schemas.LANGUAGE))
+    assert [tuple(r) for r in store.read("language").collect()] == [(1, "en")]
