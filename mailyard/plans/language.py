@@ -26,7 +26,7 @@ def language_model_of_tables(spark: SparkSession, source_dir: str) -> PipelineMo
     documents = table_path(source_dir, "documents")
     model, _ = load_or_fit(
         spark, "language", documents,
-        lambda: fit_language_model(spark.read.parquet(documents).select("text", "lang")),
+        lambda: fit_language_model(read_table(spark, source_dir, "documents").select("text", "lang")),
     )
     return model
 

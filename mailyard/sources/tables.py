@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..store import glob_literal
+
 
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(source_dir, name))
+    """The table ``name`` of a folder of Parquet tables, read literally (no glob)."""
+    return spark.read.parquet(glob_literal(table_path(source_dir, name)))
 
 
 def mail_file_listing(spark: SparkSession, source_dir: str) -> DataFrame:

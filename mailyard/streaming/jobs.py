@@ -29,7 +29,7 @@ from ..operators.entities import flatten_annotations
 from ..operators.spam import flags_from_scores
 from ..plans.ingest import ingest_files
 from ..plans.language import languages_of
-from ..store import TableStore
+from ..store import TableStore, glob_literal
 from .common import batch_tag, landing_stream, start, use_disk_state
 
 SPAM_RATIO_LOG = T.StructType([
@@ -74,13 +74,13 @@ def start_spam_flags(spark: SparkSession, landing_dir: str, store: TableStore, c
         if done:
             return
         flags_path = store.append("is_spam", flags_from_scores(batch), batch_tag(checkpoint, batch_id, 0))
-        counts = session.read.schema(schemas.IS_SPAM).parquet(flags_path).agg(
+        counts = session.read.schema(schemas.IS_SPAM).parquet(glob_literal(flags_path)).agg(
             F.count_if(F.col("is_spam")).alias("flagged"), F.count(F.lit(1)).alias("rows")
         )
         log_paths = store.paths("spam_ratio_log")
         totals = counts
         if log_paths:
-            newest = session.read.schema(SPAM_RATIO_LOG).parquet(log_paths[-1]).select("flagged", "rows")
+            newest = session.read.schema(SPAM_RATIO_LOG).parquet(glob_literal(log_paths[-1])).select("flagged", "rows")
             totals = counts.unionByName(newest)
         totals = totals.agg(F.sum("flagged").alias("flagged"), F.sum("rows").alias("rows"))
         row = totals.select(
