@@ -47,3 +47,19 @@ def test_top_k_reports_limit_before_the_final_sort(spark, small):
 def test_sender_reports_read_only_needed_columns(spark, small):
     plan = _plan(reports.top_senders(spark, small))
     assert "ReadSchema: struct<date:timestamp,from:string>" in plan
+
+
+def test_deciding_to_spread_runs_no_job(spark, small):
+    from mailyard.operators.parse import distinct_mail_files, spread
+
+    listing = mail_file_listing(spark, small)
+    files = distinct_mail_files(listing).select("path", "content")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("spread-check", "deciding to spread")
+    try:
+        spread(files, listing)
+        assert tracker.getJobIdsForGroup("spread-check") == []
+        listing.count()
+        assert tracker.getJobIdsForGroup("spread-check") != []
+    finally:
+        spark.sparkContext.setJobGroup("", "")
