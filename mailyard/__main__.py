@@ -1,6 +1,6 @@
 """Command line: ``python -m mailyard <job> [options]``.
 
-Jobs: ingest, language, entities, spam, database, compact. Under spark-submit, ship the package with
+Jobs: ingest, language, entities, spam, database, compact, stream. Under spark-submit, ship the package with
 ``--py-files`` and run this file.
 """
 
@@ -9,9 +9,10 @@ from __future__ import annotations
 import sys
 
 from mailyard.plans import database, entities, ingest, language, maintenance, spam
+from mailyard.streaming import cli as streaming_cli
 
 JOBS = {"ingest": ingest.main, "language": language.main, "entities": entities.main, "spam": spam.main,
-        "database": database.main, "compact": maintenance.main}
+        "database": database.main, "compact": maintenance.main, "stream": streaming_cli.main}
 
 
 def main(argv: list[str] | None = None) -> None:

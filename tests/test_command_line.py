@@ -50,3 +50,17 @@ def test_compact_keeps_rows_and_leaves_one_segment(spark):
     main(["compact", "--store", store.root, "--table", "language", "--files", "1"])
     assert sorted(r.id for r in store.read("language").collect()) == [0, 1, 2]
     assert len(store.paths("language")) == 1
+
+
+def test_stream_command_processes_landed_scores(spark, data_root):
+    from mailyard import schemas
+    from mailyard.sources.tables import read_table
+    from mailyard.store import conform
+
+    small = os.path.join(data_root, "sf0.01")
+    landing = fresh_folder(spark, "cli-landing")
+    conform(read_table(spark, small, "spam_scores"), schemas.SPAM_SCORES).repartition(2).write.parquet(landing)
+    store_root = fresh_folder(spark, "cli-stream-store")
+    main(["stream", "spam-flags", "--landing", landing, "--store", store_root,
+          "--checkpoint", fresh_folder(spark, "cli-ck"), "--available-now"])
+    assert TableStore(spark, store_root).read("is_spam").count() == read_table(spark, small, "spam_scores").count()
