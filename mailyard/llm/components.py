@@ -1,0 +1,38 @@
+"""Connected components of a graph of links, by alternating star contractions.
+
+Every round replaces links by links to the smallest neighbour, once among larger and once
+among smaller neighbours. Paths shrink by about half each round, no node's neighbours are
+ever gathered in one place, and each round's links are written before the next one starts.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mailyard.llm.staging import staged
+
+
+def _to_smallest(links: DataFrame) -> DataFrame:
+    """Attach to each link (a, b) the smallest b of its a."""
+    return links.join(links.groupBy("a").agg(F.min("b").alias("low")), "a")
+
+
+def components(links: DataFrame) -> DataFrame:
+    """One row (node, component) for each node of the links (a, b): the smallest node it reaches.
+
+    Nodes without links have no row; links in either direction or repeated count once.
+    """
+    ordered = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    now, before = staged(ordered.distinct(), "links"), None
+    while True:
+        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                now.select("b", "b").distinct())
+        before = state
+        both = now.union(now.select("b", "a"))
+        large = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
+        small = _to_smallest(large)
+        now = staged(small.select("a", F.col("low").alias("b"))
+                     .union(small.where("b != low").select("b", "low")).distinct(), "links")

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailyard.session import fresh_folder
@@ -43,3 +44,11 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text",
 def with_fields(schema: StructType, more: str) -> StructType:
     """``schema`` with the fields of a DDL string after its own."""
     return StructType([*schema.fields, *StructType.fromDDL(more).fields])
+
+
+def sized(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Mark a staged table of few columns for broadcasting if it has at most ``rows`` rows.
+
+    A larger one is joined by a shuffle, whose skewed partitions Spark splits.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

@@ -95,9 +95,10 @@ def shingle_hashes(words: WordBatch, size: int) -> tuple[np.ndarray, np.ndarray]
     counts = np.diff(first)
     runs = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     offsets = np.concatenate([[0], np.cumsum(runs)])
+    weights = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
     total = np.zeros(len(h), np.uint64)
     for k in range(size):
-        total[:max(0, len(h) - k)] += h[k:] * np.uint64(2 * k + 0x51ED2701)
+        total[:max(0, len(h) - k)] += h[k:] * weights[k]
     keep = np.ones(len(h), bool)
     short = np.flatnonzero((counts > 0) & (counts < size))
     tails = first[1:][counts >= size]
@@ -105,8 +106,7 @@ def shingle_hashes(words: WordBatch, size: int) -> tuple[np.ndarray, np.ndarray]
         keep[tails - k] = False
     for i in short:
         a, b = int(first[i]), int(first[i + 1])
-        whole = (h[a:b] * (np.arange(b - a, dtype=np.uint64) * np.uint64(2) + np.uint64(0x51ED2701))).sum()
-        total[a] = whole + np.uint64(b - a)
+        total[a] = (h[a:b] * weights[:b - a]).sum() + np.uint64(b - a)
         keep[a + 1:b] = False
     return mix(total[keep]), offsets
 
