@@ -51,16 +51,25 @@ class Coder:
         self.table = np.zeros(1 << max_bits, np.uint32)
         self.table[:len(table)] = table
 
-    def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """The packed codes, and the bit offset of every ``STRIDE``-th id."""
+    def encode(self, ids: np.ndarray, counts: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+        """Code runs of ``counts`` ids each, every run starting on a whole byte.
+
+        Returns the packed bytes, the byte offsets of the runs (one more than runs), the bit
+        offsets within its run of every ``STRIDE``-th id, and how many of those each run has.
+        """
         sizes = self.lengths[ids]
-        ends = np.cumsum(sizes)
-        at = ends - sizes
-        total = int(ends[-1]) if len(ids) else 0
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        edges = np.concatenate([[0], np.cumsum(counts)])
+        starts = np.concatenate([[0], np.cumsum((np.diff(ends[edges]) + 7) >> 3)])
+        local = ends[:-1] - np.repeat(ends[edges[:-1]], counts)
+        at = local + np.repeat(starts[:-1] * 8, counts)
         window = self.codes[ids] << (24 - (at & 7) - sizes)
-        byte, n = at >> 3, (total >> 3) + 4
-        packed = sum(np.bincount(byte + k, (window >> (16 - 8 * k)) & 255, n) for k in range(3)) if len(ids) else np.zeros(n)
-        return packed.astype(np.uint8)[:(total + 7) // 8].tobytes(), at[::STRIDE].astype(np.int64)
+        byte, n = at >> 3, int(starts[-1]) + 3
+        packed = np.zeros(n)
+        for k in range(3) if len(ids) else ():
+            packed += np.bincount(byte + k, (window >> (16 - 8 * k)) & 255, n)
+        marks = (np.arange(len(ids)) - np.repeat(edges[:-1], counts)) % STRIDE == 0
+        return packed.astype(np.uint8).tobytes(), starts, local[marks], -(-counts // STRIDE)
 
     def decode(self, payload: bytes, checkpoints: np.ndarray, lane_ids: np.ndarray) -> np.ndarray:
         """Decode all stretches between checkpoints side by side, one table look-up per id.

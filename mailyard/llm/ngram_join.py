@@ -12,9 +12,9 @@ they share at least a certain number of n-grams that depends on their sizes.
 The boundary is the largest size for which listing subsets costs no more than reading
 inverted lists. Frequent n-grams come last in the common order, so they hardly get lists.
 
-Equal sets count as one. A list is first compared with one of its members only; a group of
-thousands of near copies becomes one component this way, and afterwards only members of
-different components are compared with each other. No pair of different components is left
+Equal sets count as one. A list is first compared with one of its members only, a few times
+over; a group of thousands of near copies becomes one component this way, and afterwards
+only members of different components are compared with each other. No pair of different components is left
 out, so the components are those of the full join.
 """
 
@@ -37,6 +37,10 @@ from mailyard.llm.word_hashes import distinct_sets, hash_words, mix, shingle_has
 SIGNED = "doc_id long, n long, set_key long, listed array<long>, subsets array<long>, sides array<int>"
 #: Frequent n-grams that are moved to the end of the common order, at most.
 FREQUENT = 1 << 17
+#: N-grams that a task counts at a time.
+BATCH_GRAMS = 3_000_000
+#: Times that each inverted list is compared with a single member before the full comparison.
+ROUNDS = 3
 #: How many subset keys may be made instead of reading one inverted list.
 LIST_COST = 16
 
@@ -89,15 +93,24 @@ def _subset_keys(members: np.ndarray, limit: Threshold) -> tuple[list[int], list
 def _frequent(documents: DataFrame, size: int) -> np.ndarray:
     """The n-grams found in the most documents, counted over all of them, sorted.
 
-    Each batch of texts reports what it holds at least three times. Errors in these counts
+    Each few thousand texts report what they hold at least three times. Errors in these counts
     change only the order in which n-grams are listed, never which documents are linked.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def common() -> pa.RecordBatch:
+            grams, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(grams[n > 2].view(np.int64)), pa.array(n[n > 2])], names=["gram", "n"])
+
         for batch in small_batches(batches):
-            sets = distinct_sets(*shingle_hashes(hash_words(batch["text"]), size))
-            grams, n = np.unique(np.concatenate(sets), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams[n > 2].view(np.int64)), pa.array(n[n > 2])], names=["gram", "n"])
+            held += distinct_sets(*shingle_hashes(hash_words(batch["text"]), size))
+            if sum(map(len, held)) > BATCH_GRAMS:
+                yield common()
+                held.clear()
+        if held:
+            yield common()
 
     top = (documents.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "gram").limit(FREQUENT))
@@ -166,6 +179,16 @@ def _verified(pairs: DataFrame, signed: DataFrame, documents: DataFrame, size: i
     )
 
 
+def _mixed_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists whose members are in several components, with each member's and the largest one."""
+    placed = staged(lists.join(groups, F.col("set_key") == F.col("node"), "left")
+                    .select("gram", "set_key", "n", F.coalesce("component", "set_key").alias("part")), "placed-lists")
+    majority = (placed.groupBy("gram", "part").agg(F.count("*").alias("members")).groupBy("gram")
+                .agg(F.max_by("part", F.struct("members", "part")).alias("most"), F.count("*").alias("parts"))
+                .where("parts > 1").select("gram", "most"))
+    return staged(placed.join(majority, "gram"), "mixed-lists")
+
+
 def similar_documents(documents: DataFrame, size: int, part: int, whole: int) -> DataFrame:
     """Group documents by links of Jaccard similarity >= ``part / whole`` over ``size``-word n-grams.
 
@@ -177,21 +200,20 @@ def similar_documents(documents: DataFrame, size: int, part: int, whole: int) ->
     limit = Threshold(part, whole)
     signed = _signed(documents, size, limit)
     entries = signed.select(F.explode("listed").alias("gram"), "set_key", "n")
-    met = entries.groupBy("gram").agg(F.min("set_key").alias("hub"), F.max("set_key").alias("last")).where("hub != last")
-    lists = staged(entries.join(met.select("gram", "hub"), "gram").distinct(), "inverted-lists")
-
-    sizes = lists.select(F.col("set_key").alias("b"), F.col("n").alias("m")).distinct()
-    stars = (lists.where("set_key != hub").groupBy(F.col("set_key").alias("a"), F.col("hub").alias("b"), "n").agg(F.count("*").alias("met"))
-             .join(sizes, "b").where(limit.possible(F.col("n"), F.col("m"), F.col("met"))).select("a", "b"))
-    links = [_small_links(signed), _verified(stars, signed, documents, size, limit)]
-    links = staged(reduce(DataFrame.union, links), "first-links")
-
-    groups = components(links)
-    placed = staged(lists.join(groups, F.col("set_key") == F.col("node"), "left")
-                    .select("gram", "set_key", "n", F.coalesce("component", "set_key").alias("part")), "placed-lists")
-    majority = (placed.groupBy("gram", "part").agg(F.count("*").alias("members")).groupBy("gram")
-                .agg(F.max_by("part", "members").alias("most"), F.count("*").alias("parts")).where("parts > 1").select("gram", "most"))
-    mixed = staged(placed.join(majority, "gram"), "mixed-lists")
+    met = entries.groupBy("gram").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last")).where("first != last")
+    lists = staged(entries.join(met.select("gram"), "gram").distinct(), "inverted-lists")
+
+    sizes = staged(lists.select(F.col("set_key").alias("hub"), F.col("n").alias("m")).distinct(), "set-sizes")
+    links = staged(_small_links(signed), "small-links")
+    for again in range(ROUNDS):
+        mixed = _mixed_lists(lists, components(links))
+        hubs = mixed.where("part = most").groupBy("gram").agg(
+            F.min_by("set_key", F.xxhash64("set_key", F.lit(again))).alias("hub"))
+        stars = (mixed.join(hubs, "gram").where("part != most")
+                 .groupBy(F.col("set_key").alias("a"), "hub", "n").agg(F.count("*").alias("met")).join(sizes, "hub")
+                 .where(limit.possible(F.col("n"), F.col("m"), F.col("met"))).select("a", F.col("hub").alias("b")))
+        links = staged(links.union(_verified(stars, signed, documents, size, limit)), "links-so-far")
+    mixed = _mixed_lists(lists, components(links))
     others = mixed.select("gram", "most", *(F.col(c).alias(f"other_{c}") for c in ("set_key", "n", "part")))
     crossing = (
         mixed.where("part != most").drop("most").join(others, "gram")

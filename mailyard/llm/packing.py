@@ -77,8 +77,9 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, size: int = 4096, wi
                                       tokenizer, end_id, ("source",))), "packing-ids")
     by_part = tokens.groupBy("source", "part").agg(F.sum(F.col("n").cast("long")).alias("ids"))
     ahead = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = by_part.select(F.col("source").alias("queue"), F.col("part").alias("queue_part"),
-                            F.coalesce(F.sum("ids").over(ahead), F.lit(0)).alias("part_start"))
+    # Staged, so that Spark knows its size and broadcasts it only if it is small.
+    starts = staged(by_part.select(F.col("source").alias("queue"), F.col("part").alias("queue_part"),
+                            F.coalesce(F.sum("ids").over(ahead), F.lit(0)).alias("part_start")), "packing-starts")
     totals = {r["source"]: r["ids"] for r in by_part.groupBy("source").agg(F.sum("ids").alias("ids")).collect()}
     names = sorted(totals, key=lambda s: (s is not None, s or ""))
     mixture = Mixture(np.array([totals[s] for s in names], np.int64), size)

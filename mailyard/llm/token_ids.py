@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -33,12 +35,18 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.max_words = max_words
-        self.known: dict[str, bytes] = {"": b""}
         self.shown = _visible_bytes()
+        self.known: dict[str, bytes] = {"": b""}
+        for mark in ".,!":
+            self.known[mark] = self._full(mark)
 
     def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
+        packed = array(self.code, ids)
+        if sys.byteorder == "big":
+            packed.byteswap()
+        return packed.tobytes()
 
     def _full(self, text: str) -> bytes:
         return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -50,11 +58,14 @@ class WordEncoder:
         return self._pack([t.id for t in self.model.tokenize(run)])
 
     def _chunk(self, chunk: str, simple: bool) -> bytes:
+        """Ids of a new word with all that touches it."""
         known = self.known
         if not simple or "'" in chunk or "<|" in chunk:
             out = self._full(chunk)
         elif _WORD.fullmatch(chunk):
             out = self._run(chunk)
+        elif chunk[-1] in ".,!" and chunk[:-1] in known and _WORD.match(chunk[-2]):
+            out = known[chunk[:-1]] + known[chunk[-1]]
         else:
             parts = []
             for run in _RUNS.findall(chunk):
@@ -79,11 +90,11 @@ class WordEncoder:
         except UnicodeEncodeError:
             simple = False  # letters may compose or change with their neighbours
         chunks = (text.lower() if simple else text).replace("\n", " ").split(" ")
-        known, chunk = self.known, self._chunk
-        try:
-            return b"".join(map(known.__getitem__, chunks))
-        except KeyError:
-            return b"".join([known[c] if c in known else chunk(c, simple) for c in chunks])
+        ids = list(map(self.known.get, chunks))
+        if None in ids:
+            chunk = self._chunk
+            ids = [chunk(c, simple) if x is None else x for c, x in zip(chunks, ids, strict=True)]
+        return b"".join(ids)
 
 
 @lru_cache(maxsize=1)

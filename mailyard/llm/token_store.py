@@ -59,14 +59,21 @@ def id_type(tokenizer: str) -> np.dtype:
     return worker_encoder(tokenizer).dtype
 
 
+def flat_ids(batch: pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
+    """All ids of a batch in a row, without a copy."""
+    column = batch.column("ids")
+    _, offsets, data = column.buffers()
+    at = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(data, np.uint8)[at[0]:at[-1]].view(dtype)
+
+
 def count_ids(ids: DataFrame, dtype: np.dtype, size: int) -> np.ndarray:
     """How often each id occurs in the whole corpus. The result has one number per id."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for x in batch.column("ids"):
-                total += np.bincount(np.frombuffer(x.as_buffer(), dtype), minlength=size)
+            total += np.bincount(flat_ids(batch, dtype), minlength=size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
 
@@ -89,10 +96,12 @@ def write_token_store(documents: DataFrame, path: str, tokenizer: str, end_id: i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Coder(lengths)
         for batch in small_batches(batches, "ids"):
-            coded = [coder.encode(np.frombuffer(x.as_buffer(), dtype)) for x in batch.column("ids")]
+            n = batch["n"].to_numpy().astype(np.int64)
+            payload, starts, marks, lanes = coder.encode(flat_ids(batch, dtype), n)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("n"), pa.array([p for p, _ in coded], pa.binary()),
-                 pa.array([c for _, c in coded], pa.list_(pa.int64()))],
+                [batch.column("doc_id"), batch.column("n"),
+                 pa.array([payload[a:b] for a, b in zip(starts[:-1], starts[1:], strict=True)], pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lanes)]), pa.int32()), pa.array(marks, pa.int64()))],
                 names=["doc_id", "n", "payload", "checkpoints"])
 
     def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -52,7 +52,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     out = np.empty(len(starts), np.uint64)
     i = 0
     up = down = np.zeros(0, np.uint64)
@@ -83,7 +83,7 @@ def hash_words(texts: pa.Array, lower: bool = True) -> WordBatch:
     after = np.append(inside, False)
     starts = np.flatnonzero(after & (~before | edge))
     ends = np.flatnonzero(before & (~after | edge))
-    return WordBatch(_hash_spans(data, starts, ends), np.searchsorted(starts, at), starts, ends, data)
+    return WordBatch(hash_spans(data, starts, ends), np.searchsorted(starts, at), starts, ends, data)
 
 
 def shingle_hashes(words: WordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
