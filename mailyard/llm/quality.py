@@ -26,8 +26,8 @@ from mailyard.llm.word_hashes import hash_words, mix
 #: Bytes that are counted together.
 CLASSES = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789", ".", ",", "!", "?:;", "'\"()-",
            "|", "#", "$", "%", "&", "*", "<>{}[]=/\\", "@_~^`+", "\n", " \t\r"]
-#: Rows of each kind that fitting reads at most.
-SAMPLE = 20_000
+#: Rows of each kind that fitting learns from.
+SAMPLE = 10_000
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -78,7 +78,7 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.inputs(features) @ self.weights, -30, 30)))
 
 
-def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500) -> QualityModel:
+def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1000) -> QualityModel:
     """Minimise the non-negative unbiased risk with the logistic loss, by Adam on all rows."""
     model = QualityModel(unlabelled.mean(0), unlabelled.std(0) + 1e-3, np.zeros(0))
     p, u = model.inputs(positive), model.inputs(unlabelled)
@@ -97,17 +97,20 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
 
 
 def _sample_features(documents: DataFrame) -> np.ndarray:
-    """Measures of up to SAMPLE documents, chosen by a hash of their text."""
+    """Measures of about SAMPLE documents (doc_id, text), or of all if there are fewer."""
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays([pa.array(list(text_features(batch["text"])), pa.list_(pa.float64()))], names=["x"])
 
-    rows = documents.select("text").orderBy(F.xxhash64("text")).limit(SAMPLE).mapInArrow(measure, "x array<double>").collect()
-    return np.array([r["x"] for r in rows]).reshape(len(rows), -1)
+    share = SAMPLE / max(1, documents.select("doc_id").count())
+    chosen = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(1, share) * (1 << 30)))
+    x = chosen.select("text").mapInArrow(measure, "x array<double>").toArrow()["x"].combine_chunks()
+    return x.flatten().to_numpy().reshape(len(x), -1) if len(x) else np.zeros((0, 1))
 
 
 def fit_quality(positives: DataFrame, unlabelled: DataFrame, prior: float) -> QualityModel:
-    """Fit on texts known to be good and on texts of unknown quality (column text)."""
+    """Fit on texts known to be good and on texts of unknown quality (doc_id, text)."""
     good, rest = _sample_features(positives), _sample_features(unlabelled)
     if not len(good) or not len(rest):
         raise ValueError("fitting needs at least one good and one unlabelled text")
