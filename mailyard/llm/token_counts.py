@@ -27,7 +27,7 @@ from mailyard.llm.staging import small_batches
 MARK = "▁"
 #: How much worse than the worst piece an unknown character is.
 UNKNOWN_PENALTY = 10.0
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 250_000
 #: Control characters that Python takes for white space and Unicode does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")

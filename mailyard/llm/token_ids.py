@@ -31,7 +31,7 @@ def _visible_bytes() -> dict[int, str]:
 class WordEncoder:
     """Ids of whole texts as packed little-endian integers (two bytes each if they fit)."""
 
-    def __init__(self, path: str, max_words: int = 500_000):
+    def __init__(self, path: str, max_words: int = 250_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
