@@ -36,7 +36,7 @@ def gazetteer_from_mentions(mentions: DataFrame) -> DataFrame:
     phrases = (
         mentions.filter(F.col("entity_type").isin(KEPT_TYPES))
         .select(phrase_key(F.col("finished_ner_chunk")).alias("phrase"), "entity_type")
-        .filter(F.col("phrase").rlike("^[A-Z]"))
+        .filter(F.col("phrase") != "")
         .withColumn("n", F.size(F.split("phrase", " ")))
         .groupBy("phrase", "entity_type", "n").count()
     )
@@ -48,33 +48,21 @@ def gazetteer_from_mentions(mentions: DataFrame) -> DataFrame:
 def tag_bodies(texts: DataFrame, gazetteer: DataFrame, max_tokens: int | None = None, text: str = "text") -> DataFrame:
     """Mentions (id, pos, finished_ner_chunk, entity_type) of gazetteer phrases in texts.
 
-    Candidates run up to ``max_tokens`` tokens, by default the longest gazetteer phrase, so
-    every listed name can be found.
+    Names are looked up by their first token and then compared with what follows it, up to
+    ``max_tokens`` tokens (by default the longest gazetteer phrase).
     """
     if max_tokens is None:
         max_tokens = gazetteer.agg(F.max("n")).collect()[0][0] or 1
     tokens = F.split(phrase_key(F.col(text)), " ")
-    size = F.size("tokens")
-
-    def grams(n: int):
-        starts = F.filter(
-            F.sequence(F.lit(1), F.greatest(size - n + 1, F.lit(1))),
-            lambda i: (i <= size - n + 1) & F.element_at("tokens", i).rlike("^[A-Z]"),
-        )
-        return F.transform(
-            starts,
-            lambda i: F.struct(
-                i.cast("int").alias("start"), F.lit(n).alias("n"),
-                F.array_join(F.slice("tokens", i, n), " ").alias("phrase"),
-            ),
-        )
-
+    names = gazetteer.select("phrase", "n", "entity_type", F.substring_index("phrase", " ", 1).alias("first"))
+    following = F.transform(F.col("tokens"), lambda _, i: F.slice("tokens", i + 1, max_tokens))
     candidates = (
         texts.select("id", tokens.alias("tokens"))
-        .filter(F.col("tokens").isNotNull())
-        .select("id", F.explode(F.concat(*[grams(n) for n in range(1, max_tokens + 1)])).alias("g"))
-        .select("id", "g.start", "g.n", "g.phrase")
-        .join(gazetteer.select("phrase", "n", "entity_type"), ["phrase", "n"])
+        .select("id", F.posexplode(following).alias("at", "following"))
+        .withColumn("first", F.element_at("following", 1))
+        .join(names, "first")
+        .filter(F.array_join(F.slice("following", F.lit(1), F.col("n")), " ") == F.col("phrase"))
+        .select("id", (F.col("at") + 1).alias("start"), "n", "phrase", "entity_type")
     )
     ordered = F.array_sort(
         F.collect_list(F.struct("start", F.col("n") * -1, "n", "phrase", "entity_type")),

@@ -127,46 +127,30 @@ def sender_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     df = with_sender(_emails(spark, source_dir))
     return df.groupBy(domain_of(F.col("sender")).alias("domain")).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.countDistinct(F.when(F.col("sender") != "", F.col("sender"))).alias("senders"),
+        F.countDistinct("sender").alias("senders"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
 
 
-# Below this estimated number of addresses a mailbox is counted exactly: there one sketch
-# register collision would already be a large relative error.
-EXACT_BELOW = 5000
+# Registers of a distinct-count sketch, as a power of two; its relative error is about 1%.
+SKETCH_BITS = 14
 
 
-def approx_distinct_correspondents(spark: SparkSession, source_dir: str, rsd: float = 0.02,
-                                   exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per mailbox: exact message count and the number of distinct addresses involved.
+def approx_distinct_correspondents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per mailbox: exact message count and an estimate of the distinct addresses involved.
 
-    Each mailbox gets a HyperLogLog++ estimate (relative standard deviation 2%, so a 10%
-    error is five deviations away). Mailboxes whose estimate is below ``exact_below`` are
-    recounted exactly from their distinct (mailbox, address) pairs, a narrow shuffle bounded
-    by ``exact_below`` pairs per such mailbox. Each row expands to its addresses, and the
-    first expanded row of a message counts it.
+    Every mailbox is counted with one HyperLogLog sketch, which is merged before the shuffle.
+    Each row expands to its addresses, and the first expanded row of a message counts it.
     """
     df = with_sender(_emails(spark, source_dir))
     sender = F.when(F.col("sender") != "", F.array("sender")).otherwise(F.array().cast("array<string>"))
     addresses = F.array_distinct(F.concat(sender, recipients_of(*RECIPIENT_FIELDS)))
     exploded = df.select(mailbox_of("filepath").alias("mailbox"), F.posexplode_outer(addresses).alias("pos", "address"))
-    estimates = exploded.groupBy("mailbox").agg(
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("address", F.lit(SKETCH_BITS)))
+    return exploded.groupBy("mailbox").agg(
         F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("messages"),
-        F.approx_count_distinct("address", rsd).alias("estimate"),
-    )
-    small = estimates.filter(F.col("estimate") < exact_below).select("mailbox")
-    exact = (
-        exploded.filter(F.col("address").isNotNull())
-        .join(small, exploded["mailbox"].eqNullSafe(small["mailbox"]), "left_semi")
-        .select("mailbox", "address").distinct()
-        .groupBy("mailbox").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return (
-        estimates.join(exact, estimates["mailbox"].eqNullSafe(exact["mailbox"]), "left")
-        .select(estimates["mailbox"], "messages",
-                F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("addresses"))
+        F.coalesce(estimate, F.lit(0)).cast("double").alias("addresses"),
     )
 
 
@@ -222,7 +206,7 @@ def mail_directory_profile(spark: SparkSession, source_dir: str) -> DataFrame:
                                            F.max("modification_time").alias("modification_time"))
     rel = F.regexp_extract("path", r"maildir/(.*)$", 1)
     mailbox = F.substring_index(rel, "/", 1)
-    inner = F.substring(rel, F.length(mailbox) + 2, 1 << 30)
+    inner = F.substr(rel, F.length(mailbox) + 2)
     folder = F.when(inner.contains("/"), F.regexp_extract(inner, r"^(.*)/[^/]*$", 1)).otherwise(F.lit(""))
     return per_path.groupBy(mailbox.alias("mailbox"), folder.alias("folder")).agg(
         F.count(F.lit(1)).alias("files"),
@@ -341,7 +325,7 @@ SELECT sender, recipient, count(*) AS messages FROM (
 
 SENDER_DOMAINS_SQL = f"""
 SELECT CASE WHEN sender LIKE '%@%' THEN regexp_extract(sender, '@([^@]*)$', 1) END AS domain,
-       count(*) AS messages, count(DISTINCT CASE WHEN sender <> '' THEN sender END) AS senders,
+       count(*) AS messages, count(DISTINCT sender) AS senders,
        min(date) AS first_date, max(date) AS last_date
 FROM (SELECT {_SENDER_SQL} AS sender, date FROM emails)
 GROUP BY 1

@@ -9,11 +9,13 @@ folder of its own, which is what tests use.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+PACKAGE = __name__.split(".")[0]
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -40,7 +42,19 @@ def build_session(app_name: str = "mailyard", master: str | None = None,
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    _ship_package(spark)
+    return spark
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once per application."""
+    context = spark.sparkContext
+    if any(os.path.basename(f) == f"{PACKAGE}.zip" for f in context._python_includes):
+        return
+    parent = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    archive = os.path.join(tempfile.mkdtemp(prefix=f"{PACKAGE}-package-"), PACKAGE)
+    context.addPyFile(shutil.make_archive(archive, "zip", parent, PACKAGE))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -80,7 +80,8 @@ def start_spam_flags(spark: SparkSession, landing_dir: str, store: TableStore, c
         log_paths = store.paths("spam_ratio_log")
         totals = counts
         if log_paths:
-            newest = session.read.schema(SPAM_RATIO_LOG).parquet(glob_literal(log_paths[-1])).select("flagged", "rows")
+            newest = session.read.schema(SPAM_RATIO_LOG).parquet(glob_literal(log_paths[-1])).orderBy(
+                F.desc("batch_id")).limit(1).select("flagged", "rows")
             totals = counts.unionByName(newest)
         totals = totals.agg(F.sum("flagged").alias("flagged"), F.sum("rows").alias("rows"))
         row = totals.select(

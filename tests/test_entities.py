@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from mailyard.operators import tagger
 from mailyard.operators.entities import flatten_annotations, person_org_pairs, pivot_mentions
 from mailyard.operators.tagger import tag_bodies
 
@@ -62,3 +63,11 @@ def test_a_user_tagger_runs_in_batches_and_flattens(spark):
     got = [(r.id, r.pos, r.finished_ner_chunk) for r in flatten_annotations(tag_with(texts, capitalised_words))
            .orderBy("id", "pos").collect()]
     assert got == [(1, 0, "Ann"), (1, 1, "Bob")]
+
+
+def test_names_may_begin_with_any_character(spark):
+    names = ["3M", "eBay", "Acme Corp of Ohio", "Acme"]
+    mentions = spark.createDataFrame([(n, "ORG") for n in names], "finished_ner_chunk string, entity_type string")
+    texts = spark.createDataFrame([(1, "sold by eBay and 3M to Acme Corp of Ohio and Acme")], "id long, text string")
+    found = tagger.tag_bodies(texts, tagger.gazetteer_from_mentions(mentions)).orderBy("pos").collect()
+    assert [r["finished_ner_chunk"] for r in found] == ["eBay", "3M", "Acme Corp of Ohio", "Acme"]

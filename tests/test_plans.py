@@ -7,6 +7,7 @@ import io
 
 from pyspark.sql import functions as F
 
+from mailyard.operators.parse import distinct_mail_files
 from mailyard.plans import entities, ingest, language, reports
 from mailyard.sources.tables import mail_file_listing, read_table
 
@@ -23,12 +24,12 @@ def _tree(df) -> str:
     return _plan(df, "simple")
 
 
-def test_ingest_has_one_python_stage_after_the_path_shuffle(spark, small):
+def test_ingest_has_one_python_stage_right_after_the_scan(spark, small):
     stored = read_table(spark, small, "emails").select(F.col("filepath").alias("_stored"))
     tree = _tree(ingest.parsed_rows(mail_file_listing(spark, small), stored))
     assert tree.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in tree
     below_python = tree[tree.index("ArrowEvalPython"):]
-    assert "Exchange hashpartitioning(path" in below_python
+    assert "Exchange hashpartitioning" not in below_python
 
 
 def test_language_scoring_reads_two_columns_without_python(spark, small):
@@ -49,17 +50,9 @@ def test_sender_reports_read_only_needed_columns(spark, small):
     assert "ReadSchema: struct<date:timestamp,from:string>" in plan
 
 
-def test_deciding_to_spread_runs_no_job(spark, small):
-    from mailyard.operators.parse import distinct_mail_files, spread
-
+def test_few_new_files_leave_the_contents_where_they_are(spark, small):
     listing = mail_file_listing(spark, small)
-    files = distinct_mail_files(listing).select("path", "content")
-    tracker = spark.sparkContext.statusTracker()
-    spark.sparkContext.setJobGroup("spread-check", "deciding to spread")
-    try:
-        spread(files, listing)
-        assert tracker.getJobIdsForGroup("spread-check") == []
-        listing.count()
-        assert tracker.getJobIdsForGroup("spread-check") != []
-    finally:
-        spark.sparkContext.setJobGroup("", "")
+    stored = listing.select(F.col("path").alias("_stored")).distinct().orderBy("path").offset(5)
+    picked = distinct_mail_files(listing, stored).select("path", "content")
+    picked.collect()
+    assert "BroadcastHashJoin" in _plan(picked) and "Exchange hashpartitioning" not in _plan(picked)
