@@ -38,7 +38,7 @@ SIGNED = "doc_id long, n long, set_key long, listed array<long>, subsets array<l
 #: Frequent n-grams that are moved to the end of the common order, at most.
 FREQUENT = 1 << 17
 #: N-grams that a task counts at a time.
-BATCH_GRAMS = 1_000_000
+BATCH_GRAMS = 2_000_000
 #: Times that each inverted list is compared with a single member before the full comparison.
 ROUNDS = 3
 #: How many subset keys may be made instead of reading one inverted list.
