@@ -85,6 +85,35 @@ def tag_bodies(texts: DataFrame, gazetteer: DataFrame, max_tokens: int | None =
     )
 
 
+def capitalised_names(text: str) -> list[tuple[str, str]]:
+    """A simple tagger: runs of capitalised words, PER for two, ORG for three, LOC for more."""
+    found, run = [], []
+    for word in [*filter(None, text.split(" ")), ""]:
+        if "A" <= word[:1] <= "Z":
+            run.append(word)
+            continue
+        if len(run) > 1:
+            found.append((" ".join(run), {2: "PER", 3: "ORG"}.get(len(run), "LOC")))
+        run = []
+    return found
+
+
+def mentions_by(texts: DataFrame, tagger: Callable[[str], list[tuple[str, str]]], text: str = "text") -> DataFrame:
+    """Mentions (id, pos, finished_ner_chunk, entity_type) that a user's tagger finds in each text.
+
+    ``tagger`` turns one text into (chunk, type) pairs and runs inside the executors; a null
+    text has no mentions.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(i, pos, chunk, kind) for i, t in zip(batch["id"], batch["text"])
+                    for pos, (chunk, kind) in enumerate(tagger(t))]
+            yield pd.DataFrame(rows, columns=schemas.TEMP_ENTITIES.fieldNames())
+
+    known = texts.select("id", F.col(text).alias("text")).filter(F.col("text").isNotNull())
+    return known.mapInPandas(run, schemas.TEMP_ENTITIES)
+
+
 def tag_with(texts: DataFrame, tagger: Callable[[pd.DataFrame], pd.DataFrame], text: str = "text") -> DataFrame:
     """Run a user's tagger on batches of (id, text) and return its raw output.
 

@@ -10,6 +10,8 @@
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from pydoc import locate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from ..operators.entities import (
     store_mentions,
     top_chunks,
 )
-from ..operators.tagger import gazetteer_from_mentions, tag_bodies
+from ..operators.tagger import capitalised_names, gazetteer_from_mentions, mentions_by, tag_bodies
 from ..session import build_session, fresh_folder
 from ..sources.tables import read_table
 from ..store import TableStore
@@ -71,6 +73,13 @@ def add_entities(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_add_entities(spark, emails, gazetteer, store)
 
 
+def tag_with_own_model(spark: SparkSession, source_dir: str,
+                       tagger: Callable[[str], list[tuple[str, str]]] = capitalised_names) -> DataFrame:
+    """Tag the folder's stored bodies with a user's tagger and build both tables from it."""
+    store = TableStore(spark, fresh_folder(spark, "entities"))
+    return build_entities(mentions_by(read_table(spark, source_dir, "emails"), tagger, "body"), store)
+
+
 def top_entities(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most mentioned names per type among stored messages."""
     return top_chunks(_store_mentions(spark, source_dir), k)
@@ -193,11 +202,15 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--tagger-output", help="Parquet tagger output (id, chunks, metadata) to flatten")
     ap.add_argument("--gazetteer-from", help="Parquet tagger output to learn a gazetteer from; "
                                              "then the store's emails bodies are tagged")
+    ap.add_argument("--tagger", help="package.module.function that turns a text into (chunk, type) pairs; "
+                                     "the store's emails bodies are tagged with it")
     args = ap.parse_args(argv)
     spark = build_session("mailyard-entities")
     store = TableStore(spark, args.store)
     if args.tagger_output:
         build_entities(flatten_annotations(spark.read.parquet(args.tagger_output)), store)
+    elif args.tagger:
+        build_entities(mentions_by(store.read("emails"), locate(args.tagger), "body"), store)
     else:
         gazetteer = gazetteer_from_mentions(flatten_annotations(spark.read.parquet(args.gazetteer_from)))
         run_add_entities(spark, store.read("emails"), gazetteer, store)

@@ -13,7 +13,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import body_prefix, mailbox_of
+from ..functions import body_prefix, clean_text, mailbox_of
+from ..operators.classify import load_model, save_model, train_test_split
 from ..operators.language import detect_language, fit_language_model
 from ..session import build_session, fresh_folder
 from ..sources.tables import read_table, table_path
@@ -25,7 +26,7 @@ def language_model_of_tables(spark: SparkSession, source_dir: str) -> PipelineMo
     """The detector for the folder's ``documents`` (text, lang), fitted once and then loaded."""
     documents = table_path(source_dir, "documents")
     model, _ = load_or_fit(
-        spark, "language", documents,
+        spark, "language-two-forms", documents,
         lambda: fit_language_model(read_table(spark, source_dir, "documents").select("text", "lang")),
     )
     return model
@@ -43,6 +44,31 @@ def run_add_language(emails: DataFrame, model: PipelineModel, store: TableStore)
     return store.read("language")
 
 
+def train_detector(samples: DataFrame, model_dir: str) -> DataFrame:
+    """Fit on the train side of (doc_id, text, lang), save the model, and report its recall.
+
+    Per ``lang`` of the test side: its texts, and the share detected right as written and as
+    the store would hold them.
+    """
+    sides = train_test_split(samples.select("doc_id", "text", "lang"), key="doc_id")
+    save_model(fit_language_model(sides.filter("split = 'train'")), model_dir)
+    model = load_model(model_dir)
+    test = sides.filter("split = 'test'").select("lang", "text", clean_text("text").alias("stored"))
+    written = detect_language(model, test).withColumnRenamed("language", "as_written")
+    both = detect_language(model, written.drop("text"), "stored")
+
+    def recall(detected: str):
+        return F.avg((F.col(detected) == F.col("lang")).cast("double"))
+
+    return both.groupBy("lang").agg(F.count("*").alias("texts"), recall("as_written").alias("recall_written"),
+                                    recall("language").alias("recall_stored"))
+
+
+def train_language_detector(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out recall of a detector trained on the folder's ``language_samples`` and saved."""
+    return train_detector(read_table(spark, source_dir, "language_samples"), fresh_folder(spark, "language-model"))
+
+
 def _language_store(spark: SparkSession, source_dir: str) -> tuple[TableStore, DataFrame]:
     store = TableStore(spark, fresh_folder(spark, "language"))
     written = run_add_language(read_table(spark, source_dir, "emails"),
@@ -89,13 +115,26 @@ def language_by_mailbox(spark: SparkSession, source_dir: str) -> DataFrame:
 def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(description="Detect the language of every stored message.")
     ap.add_argument("--store", required=True)
-    ap.add_argument("--training", required=True, help="Parquet table with text and lang columns")
+    model_from = ap.add_mutually_exclusive_group(required=True)
+    model_from.add_argument("--training", help="Parquet table with text and lang columns")
+    model_from.add_argument("--model-dir", help="folder of a detector saved by train-language")
     args = ap.parse_args(argv)
     spark = build_session("mailyard-language")
     store = TableStore(spark, args.store)
-    model = fit_language_model(spark.read.parquet(args.training).select("text", "lang"))
+    if args.model_dir:
+        model = load_model(args.model_dir)
+    else:
+        model = fit_language_model(spark.read.parquet(args.training).select("text", "lang"))
     count_languages(run_add_language(store.read("emails"), model, store)).show()
 
 
+def train_main(argv: list[str] | None = None) -> None:
+    ap = argparse.ArgumentParser(description="Train and save a language detector; report held-out recall.")
+    ap.add_argument("--training", required=True, help="Parquet table with doc_id, text and lang columns")
+    ap.add_argument("--model-dir", required=True, help="new folder for the detector")
+    args = ap.parse_args(argv)
+    train_detector(build_session("mailyard-train-language").read.parquet(args.training), args.model_dir).show()
+
+
 if __name__ == "__main__":
     main()

@@ -1,8 +1,8 @@
 """Store maintenance: rewrite tables made of many small segments.
 
 Streaming jobs append one segment per micro-batch. ``compact`` rewrites a table as one
-base segment with a chosen number of files; ``entities`` folds the streaming entities log
-into the entities table. Older segments stay on disk until an operator removes them.
+base segment with a chosen number of files, replaced rows left out. Stop the streams that write
+the table first. Older segments stay on disk until an operator removes them.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ import argparse
 
 from ..session import build_session
 from ..store import TableStore
-from ..streaming.jobs import compact_entities
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -19,15 +18,11 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--store", required=True)
     ap.add_argument("--table", action="append", default=[], help="table to rewrite (repeatable)")
     ap.add_argument("--files", type=int, default=None, help="number of files per rewritten table")
-    ap.add_argument("--entities-log", action="store_true",
-                    help="fold the streaming entities log into entities (stop the stream first)")
     args = ap.parse_args(argv)
     spark = build_session("mailyard-compact")
     store = TableStore(spark, args.store)
     for name in args.table:
         print(name, store.compact(name, args.files))
-    if args.entities_log:
-        print("entities", compact_entities(store))
 
 
 if __name__ == "__main__":

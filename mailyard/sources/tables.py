@@ -17,10 +17,10 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(glob_literal(table_path(source_dir, name)))
 
 
-def mail_file_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+def mail_file_listing(spark: SparkSession, source_dir: str, name: str = "mail_files") -> DataFrame:
     """A stored binary file listing of a mail directory: path, modification_time, length,
     content, and the location of each row (``_file``, ``_row``) for key-only de-duplication."""
-    return read_table(spark, source_dir, "mail_files").select(
+    return read_table(spark, source_dir, name).select(
         "path", "modification_time", F.col("length").cast("long").alias("length"), "content",
         F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"),
     )

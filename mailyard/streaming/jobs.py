@@ -6,8 +6,8 @@
   batch the running spam ratio (the newest log row's totals plus the batch) is appended to
   ``spam_ratio_log``.
 * ``start_entities``: tagger output is flattened and appended to ``temp_entities``; each
-  message's mention lists are kept in streaming state and the rows of the batch's ids are
-  appended to ``entities_log``, whose newest row per id is the current entities row.
+  message's mention lists are kept in streaming state and the ``entities`` rows of the batch's
+  ids are replaced.
 * ``start_language``: newly stored messages get a language row each.
 * ``start_hourly_arrivals``: files and bytes per hour of file time, counting each path
   once and dropping nothing for arriving late; the ``hourly_arrivals`` table is updated
@@ -100,14 +100,6 @@ ENTITY_LISTS = T.StructType([
     T.StructField("per", T.ArrayType(T.StringType())),
 ])
 
-ENTITIES_LOG = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("loc", T.ArrayType(T.StringType())),
-    T.StructField("org", T.ArrayType(T.StringType())),
-    T.StructField("per", T.ArrayType(T.StringType())),
-    T.StructField("version", T.LongType()),
-])
-
 _LIST_OF = {"LOC": 0, "ORG": 1, "PER": 2}
 
 
@@ -123,32 +115,13 @@ def _accumulate_mentions(key, batches, state):
     yield pd.DataFrame({"id": [key[0]], "loc": [lists[0]], "org": [lists[1]], "per": [lists[2]]})
 
 
-def current_entities(store: TableStore) -> DataFrame:
-    """The entities table kept by ``start_entities``: the newest row of each id."""
-    log = store.read("entities_log", ENTITIES_LOG)
-    latest = log.groupBy("id").agg(F.max_by(F.struct("loc", "org", "per"), "version").alias("e"))
-    return latest.select("id", "e.loc", "e.org", "e.per")
-
-
-def compact_entities(store: TableStore) -> str:
-    """Write the current rows as the ``entities`` table and restart the log from them.
-
-    Run it while the stream is stopped, so no batch lands between the two writes.
-    """
-    current = current_entities(store)
-    path = store.overwrite("entities", current)
-    store.overwrite("entities_log", store.read("entities").withColumn("version", F.lit(-1).cast("long")))
-    return path
-
-
 def start_entities(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str,
                    files_per_batch: int | None = None, available_now: bool = False):
     """Keep the entities rows current as tagger output lands; returns two streaming queries.
 
     One appends each batch's mentions to ``temp_entities``. The other keeps every message's
-    mention lists in streaming state (on disk, keyed by id) and appends only the rows of the
-    ids in the batch to ``entities_log``, versioned by batch; ``current_entities`` reads the
-    newest row per id. Work per batch follows the batch, not the table.
+    mention lists in streaming state (on disk, keyed by id) and upserts only the ``entities``
+    rows of the ids in the batch. Work per batch follows the batch, not the table.
     """
     use_disk_state(spark)
     stream = landing_stream(spark, landing_dir, schemas.NER_OUTPUT, files_per_batch)
@@ -158,8 +131,7 @@ def start_entities(spark: SparkSession, landing_dir: str, store: TableStore, che
         store.append("temp_entities", batch, batch_tag(f"{checkpoint}/mentions", batch_id, 0))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("version", F.lit(batch_id).cast("long"))
-        store.append("entities_log", rows, batch_tag(f"{checkpoint}/entities", batch_id, 0))
+        store.upsert("entities", batch, batch_tag(f"{checkpoint}/entities", batch_id, 0))
 
     rows = mentions.groupBy("id").applyInPandasWithState(
         _accumulate_mentions, schemas.ENTITIES, ENTITY_LISTS, "update", GroupStateTimeout.NoTimeout,

@@ -62,11 +62,11 @@ def test_entity_stream_upserts_to_the_batch_result(spark, odd):
         return sorted(repr((r.id, sorted(r.loc), sorted(r.org), sorted(r.per))) for r in df.collect())
 
     expected = norm(entities_from_tagger_output(spark, odd))
-    assert norm(jobs.current_entities(store)) == expected
+    assert norm(store.read("entities")) == expected
     staged = sorted(map(repr, store.read("temp_entities").collect()))
     assert staged == sorted(map(repr, flatten_annotations(read_table(spark, odd, "ner_output")).collect()))
-    jobs.compact_entities(store)
-    assert norm(store.read("entities")) == expected and norm(jobs.current_entities(store)) == expected
+    store.compact("entities")
+    assert norm(store.read("entities")) == expected
 
 
 def test_database_round_trip_is_exact(spark, odd):
