@@ -81,9 +81,13 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write a table below the shared checkpoint folder and return a read of it."""
+    """Write ``df`` once below the shared checkpoint folder and return a read of it.
+
+    Later steps then start from files that every executor can reach, so a lost executor
+    costs one task and never the whole lineage.
+    """
     folder = fresh_folder(df.sparkSession, label)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
