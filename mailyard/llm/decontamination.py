@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyard.llm.staging import small_batches, staged
+from mailyard.llm.staging import small_batches
 from mailyard.llm.word_hashes import hash_spans, hash_words, mix, text_bytes
+from mailyard.session import staged
 
 #: Words in a window, and how many of them must be plain words.
 WIDTH, PLAIN = 8, 4

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailyard.llm.components import components
-from mailyard.llm.staging import staged
+from mailyard.operators.graph import components
+from mailyard.session import staged
 
 NEIGHBOURS, ORDERS, GROUP = 8, 4, 256
 #: Vectors in a block of the final comparison, and in the audit.

@@ -30,9 +30,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyard.llm.components import components
-from mailyard.llm.staging import sized, small_batches, staged
+from mailyard.llm.staging import sized, small_batches
 from mailyard.llm.word_hashes import distinct_sets, hash_words, mix, shingle_hashes
+from mailyard.operators.graph import components
+from mailyard.session import staged
 
 SIGNED = "doc_id long, n long, set_key long, listed array<long>, subsets array<long>, sides array<int>"
 #: Frequent n-grams that are moved to the end of the common order, at most.

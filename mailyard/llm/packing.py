@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailyard.llm.staging import small_batches, staged, with_fields
+from mailyard.llm.staging import small_batches, with_fields
 from mailyard.llm.token_ids import default_tokenizer
 from mailyard.llm.token_store import id_type, token_ids
+from mailyard.session import staged
 
 PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
          "sequence_id long, offset long, source string")

@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: staged tables and bounded Arrow batches."""
+"""Helpers shared by the corpus operators: bounded Arrow batches, schemas and broadcasts."""
 
 from __future__ import annotations
 
@@ -6,24 +6,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mailyard.session import fresh_folder
-
-
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once below the shared checkpoint folder and return a read of it.
-
-    Later steps then start from files that every executor can reach, so a lost executor
-    costs one task and never the whole lineage.
-    """
-    spark: SparkSession = df.sparkSession
-    path = fresh_folder(spark, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
 
 def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text",
                   max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailyard.llm.huffman import MAX_BITS, STRIDE, Coder, code_lengths
-from mailyard.llm.staging import small_batches, staged, with_fields
+from mailyard.llm.staging import small_batches, with_fields
 from mailyard.llm.token_ids import default_tokenizer, worker_encoder
-from mailyard.session import fresh_folder
+from mailyard.session import fresh_folder, staged
 
 #: Ids after which a block is closed; a longer document makes a longer block.
 BLOCK_IDS = 1 << 16

@@ -7,10 +7,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from mailyard.llm.components import components
 from mailyard.llm.embedding_dedup import near_duplicates
 from mailyard.llm.ngram_join import similar_documents
 from mailyard.llm.substring_dedup import compact_windows, repeated_passages
+from mailyard.operators.graph import components
 from tests.llm.rows import odd_texts, prose, table
 
 
