@@ -7,6 +7,7 @@ the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailyard.llm import quality
 from mailyard.llm.decontamination import contaminated
@@ -14,7 +15,7 @@ from mailyard.llm.ngram_join import similar_documents
 from mailyard.llm.packing import pack
 from mailyard.llm.pii import pseudonymise
 from mailyard.llm.token_ids import default_tokenizer
-from mailyard.session import fresh_folder
+from mailyard.session import fresh_folder, staged
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,9 +25,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a similarity of 0.8 or more over five-word n-grams, keep the smallest doc_id."""
-    copies = similar_documents(docs, size=5, part=4, whole=5).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Of documents linked by a similarity of 0.8 or more over five-word n-grams, keep the smallest doc_id.
+
+    Rows are told apart by doc_id and text together, as a doc_id can be missing or stand for several texts.
+    """
+    rows = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = similar_documents(rows.select(F.col("row_key").alias("doc_id"), "text"), size=5, part=4, whole=5)
+    members = staged(groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+                     .join(rows.select("row_key", "doc_id").distinct(), "row_key"), "similar-rows")
+    firsts = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    copies = members.join(firsts, "component_id").where("row_key != first.row_key").select("row_key")
+    return rows.join(copies, "row_key", "left_anti").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

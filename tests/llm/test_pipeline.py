@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import corpus_pipeline
+from tests.llm.rows import prose
 
 
 def test_stages_keep_columns_and_end_in_sequences(spark, data_root):
@@ -19,3 +20,12 @@ def test_stages_keep_columns_and_end_in_sequences(spark, data_root):
         docs, before = kept, rows
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_copies_are_dropped_by_row_and_not_by_doc_id(spark):
+    a, b, c, d, e = (prose(60, i) for i in range(5))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (3, d), (None, e), (None, d), (None, prose(60, 9)), (None, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    expected = [(1, a), (2, b), (3, c), (3, d), (None, e), (None, prose(60, 9)), (None, None), (4, None)]
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, expected))
