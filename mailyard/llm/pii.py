@@ -25,7 +25,12 @@ IPV4 = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d
 DATE = r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?![\d/-])"
 SSN = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)"
-CARD = r"(?<![\d.+-])\d(?:[ -]?\d){12,18}(?![\d-])"
+#: A card ends where a number of another kind begins.
+OTHER = rf"[ -](?:{DATE}|{SSN}|{PHONE})"
+#: Groups of four digits, with a last group of three for cards of 19 digits. Several cards can follow each other.
+FOURS = rf"\d{{4}}(?:(?!{OTHER})[ -]\d{{4}}(?!\d)){{3,}}+(?:(?!{OTHER})[ -]\d{{3}}(?!\d))?"
+USUAL = rf"(?:\d{{13,19}}(?!\d)|{FOURS}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}(?!\d))"
+CARD = rf"(?<!\d)(?<!\d\.)(?:{USUAL}|\d(?:(?!{OTHER}|[ -]{USUAL})[ -]?\d){{12,18}}(?!\d))"
 #: One expression for all kinds; the first kind that fits at a place is taken.
 ANY = "|".join([EMAIL, ACCESS_KEY, SECRET, IPV4, DATE, SSN, PHONE, CARD])
 ROUNDS = 8
@@ -86,6 +91,24 @@ def _card(key: str, m: Column) -> Column:
     return _let(_digits(m), change)
 
 
+def _cards_in_fours(key: str, m: Column) -> Column:
+    """Replace the cards in a row of four-digit groups, where other numbers may stand before and after them."""
+    def change(groups: Column) -> Column:
+        def turn(done: Column, i: Column) -> Column:
+            part = lambda n, at=i: F.array_join(F.slice(groups, at, n), "")
+            fits = lambda n, digits, at=i: (F.length(_digits(part(n, at))) == digits) & F.call_function("luhn_check", _digits(part(n, at)))
+            # Issuers' numbers begin at 2221, so a smaller group, such as a year, gives way to a card after it.
+            before = (F.element_at(groups, i) < "2221") & fits(4, 16, i + 1)
+            found = lambda n: F.struct(F.concat(done["text"], _card(key, part(n))).alias("text"), (i + n).alias("next"))
+            return (F.when(i < done["next"], done).when(fits(4, 16) & ~before, found(4)).when(fits(5, 19) & ~before, found(5))
+                    .otherwise(F.struct(F.concat(done["text"], F.element_at(groups, i)).alias("text"), (i + 1).alias("next"))))
+
+        start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, turn, lambda done: done["text"])
+
+    return _let(F.regexp_extract_all(m, F.lit(r"\d+[ -]?"), F.lit(0)), change)
+
+
 def _phone(key: str, m: Column) -> Column:
     country = F.regexp_extract(m, r"^\+\d{1,3}(?=\D)", 0)
     rest = F.substring(m, F.length(country) + 1, F.length(m))
@@ -131,7 +154,7 @@ def pseudonym(key: str, m: Column) -> Column:
         F.when(m.contains("@"), email).when(whole(ACCESS_KEY), access).when(m.rlike("^[A-Za-z]"), secret)
         .when(whole(IPV4), _ipv4(key, m)).when(whole(DATE), _date(key, m))
         .when(whole(SSN), _laid_out(m, _permuted_digits(key, "ssn", _digits(m))))
-        .when(whole(PHONE), _phone(key, m)).otherwise(_card(key, m))
+        .when(whole(PHONE), _phone(key, m)).when(whole(FOURS), _cards_in_fours(key, m)).otherwise(_card(key, m))
     )
 
 
