@@ -1,11 +1,12 @@
 """Find benchmark questions in a corpus, also with other numbers, names or units.
 
 Texts become templates: numbers, units after numbers, and capitalised words turn into typed
-placeholders. Windows of eight template words are joined by their hash between documents
-and benchmark items. An occurrence of an item counts when enough of the item's windows
-match at one place and when its slots are consistent: one value in the item stands for one
-value in the document everywhere, as it does when a question has only been given new
-parameters.
+placeholders. A second template of each text has placeholders for numbers only, which finds copies in
+lower or upper case. Windows of eight template words are joined by their hash between
+documents and benchmark items. An occurrence of an item counts when enough of the item's
+windows match at one place and when its slots are consistent: one
+value in the item stands for one value in the document everywhere, as it does when a question
+has only been given new parameters.
 """
 
 from __future__ import annotations
@@ -25,15 +26,16 @@ from mailyard.session import staged
 WIDTH, PLAIN = 8, 4
 #: Bits of the table that tells a scan which windows can be in the benchmark.
 FILTER_BITS = 1 << 22
+NUMBER, UNIT, NAME = 1, 2, 3
 UNITS = ("mm cm m km in ft yd mi mg g kg lb oz t ml l gal s sec min h hr day days week weeks month months year years second "
          "seconds minute minutes hour hours meter meters metre metres kilometer kilometers kilometre kilometres mile miles foot "
          "feet inch inches gram grams kilogram kilograms pound pounds ounce ounces liter liters litre litres gallon gallons "
          "dollar dollars euro euros cent cents percent % $ € £ °c °f mph km/h").split()
-WINDOW = "hash long, place int, slots array<long>"
+WINDOW = "hash long, place int, slots array<long>, names boolean"
 
 
-def template_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Every usable window of every text: text number, first word, hash, and all words' values and slot marks."""
+def typed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text number, value and slot type (0 for a plain word) of every word."""
     words = hash_words(texts)
     starts, ends, data = words.starts, words.ends.copy(), words.data
     mark = np.zeros(256, bool)
@@ -51,15 +53,24 @@ def template_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
     number = digit(raw[starts]) | digit(second) & mark_sign(raw[starts])
     known = np.sort(hash_words(pa.array(UNITS)).hashes)
     unit = np.append(False, number[:-1]) & (known[np.minimum(np.searchsorted(known, value), len(known) - 1)] == value)
-    slot = np.select([number, unit, name], [1, 2, 3], 0)
+    slot = np.select([number, unit, name], [NUMBER, UNIT, NAME], 0)
+    return np.repeat(np.arange(len(texts)), np.diff(words.first)), value, slot
+
+
+def template_windows(text_of: np.ndarray, value: np.ndarray, slot: np.ndarray,
+                     names: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every usable window: text number, first template word, hash, and all template words' values and slot types.
+
+    Without ``names``, only numbers are placeholders.
+    """
+    slot = slot if names else np.where(slot == NUMBER, slot, 0)
     form = np.where(slot > 0, mix(slot.astype(np.uint64)), value)
     count = max(0, len(form) - WIDTH + 1)
     weights = mix(np.arange(101, 101 + WIDTH, dtype=np.uint64)) | np.uint64(1)
-    total, plain = np.zeros(count, np.uint64), np.zeros(count, int)
+    total, plain = np.full(count, int(names), np.uint64), np.zeros(count, int)
     for k in range(WIDTH):
         total += form[k:k + count] * weights[k]
         plain += slot[k:k + count] == 0
-    text_of = np.repeat(np.arange(len(texts)), np.diff(words.first))
     at = np.flatnonzero((text_of[:count] == text_of[WIDTH - 1:][:count]) & (plain >= PLAIN))
     return text_of[at], at, mix(total[at]), value, slot
 
@@ -74,15 +85,17 @@ def _windows(texts: DataFrame, key: str, only: np.ndarray | None = None) -> Data
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            text_of, at, hashes, value, slot = template_windows(batch["text"])
-            if only is not None:
-                keep = only[hashes % np.uint64(FILTER_BITS)]
-                text_of, at, hashes = text_of[keep], at[keep], hashes[keep]
-            first = np.concatenate([[0], np.cumsum(np.bincount(text_of, minlength=len(batch)))])
-            slots = [value[a:a + WIDTH][slot[a:a + WIDTH] > 0].view(np.int64) for a in at]
-            yield pa.RecordBatch.from_arrays(
-                [batch[key].take(pa.array(text_of)), pa.array(hashes.view(np.int64)), pa.array(at, pa.int32()),
-                 pa.array(slots, pa.list_(pa.int64()))], names=[key, "hash", "place", "slots"])
+            words = typed_words(batch["text"])
+            for names in (True, False):
+                text_of, at, hashes, value, slot = template_windows(*words, names)
+                if only is not None:
+                    keep = only[hashes % np.uint64(FILTER_BITS)]
+                    text_of, at, hashes = text_of[keep], at[keep], hashes[keep]
+                slots = [value[a:a + WIDTH][slot[a:a + WIDTH] > 0].view(np.int64) for a in at]
+                yield pa.RecordBatch.from_arrays(
+                    [batch[key].take(pa.array(text_of)), pa.array(hashes.view(np.int64)), pa.array(at, pa.int32()),
+                     pa.array(slots, pa.list_(pa.int64())), pa.array(np.full(len(at), names))],
+                    names=[key, "hash", "place", "slots", "names"])
 
     return texts.select(key, "text").mapInArrow(find, f"{key} long, {WINDOW}")
 
@@ -92,7 +105,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, coverage: float = 0
 
     ``coverage`` is the share of an item's windows that must match at one place,
     ``consistency`` the share of slot values that must map one to one. More columns: matched
-    (share of windows) and changed (whether any slot has another value than in the item).
+    (share of windows) and changed (whether any slot has another value than in the item, or,
+    for copies found only by their plain words, any word).
     Null and empty texts match nothing. Items shorter than a window are not searched.
     """
     items = staged(_windows(benchmark, "item_id"), "benchmark-windows")
@@ -100,21 +114,21 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, coverage: float = 0
     bits = F.col("hash").bitwiseAND(FILTER_BITS - 1)
     for row in items.select(bits.alias("bit")).distinct().toLocalIterator():
         only[row["bit"]] = True
-    usable = items.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
+    usable = items.groupBy("item_id", "names").agg(F.countDistinct("place").alias("windows"))
     found = _windows(documents, "doc_id", only).select("doc_id", "hash", F.col("place").alias("at"), F.col("slots").alias("values"))
     met = staged(found.join(items, "hash").withColumn("from", F.col("at") - F.col("place")), "matched-windows")
-    places = met.groupBy("doc_id", "item_id", "from").agg(F.countDistinct("place").alias("met"))
-    pairs = met.select("doc_id", "item_id", "from", F.explode(F.arrays_zip("slots", "values")).alias("s")).select(
-        "doc_id", "item_id", "from", "s.slots", "s.values").distinct()
-    slots = pairs.groupBy("doc_id", "item_id", "from").agg(
+    spot = ["doc_id", "item_id", "names", "from"]
+    places = met.groupBy(spot).agg(F.countDistinct("place").alias("met"))
+    pairs = met.select(*spot, F.explode(F.arrays_zip("slots", "values")).alias("s")).select(*spot, "s.slots", "s.values").distinct()
+    slots = pairs.groupBy(spot).agg(
         F.count("*").alias("pairs"), F.least(F.countDistinct("slots"), F.countDistinct("values")).alias("values"),
         F.max(F.col("slots") != F.col("values")).alias("changed"))
+    changed = F.coalesce("changed", F.lit(False)) | (~F.col("names") & (F.col("met") < F.col("windows")))
     return (
-        places.join(usable, "item_id").join(slots, ["doc_id", "item_id", "from"], "left")
+        places.join(usable, ["item_id", "names"]).join(slots, spot, "left")
         .where((F.col("met") >= coverage * F.col("windows"))
                & (F.coalesce(F.col("values") / F.col("pairs"), F.lit(1.0)) >= consistency))
-        .groupBy("doc_id", "item_id").agg(F.max(F.col("met") / F.col("windows")).alias("matched"),
-                                          F.min(F.coalesce("changed", F.lit(False))).alias("changed"))
+        .groupBy("doc_id", "item_id").agg(F.max(F.col("met") / F.col("windows")).alias("matched"), F.min(changed).alias("changed"))
     )
 
 
