@@ -1,10 +1,11 @@
 """Find benchmark questions in a corpus, also with other numbers, names or units.
 
 Texts become templates: numbers, units after numbers, and capitalised words turn into typed
-placeholders. A second template of each text has placeholders for numbers only, which finds copies in
+placeholders, and a run of one type into a single one, so that a value may have any number of
+words. A second template of each text has placeholders for numbers only, which finds copies in
 lower or upper case. Windows of eight template words are joined by their hash between
 documents and benchmark items. An occurrence of an item counts when enough of the item's
-windows match at one place and when its slots are consistent: one
+windows match at one place, give or take a few words, and when its slots are consistent: one
 value in the item stands for one value in the document everywhere, as it does when a question
 has only been given new parameters.
 """
@@ -24,6 +25,8 @@ from mailyard.session import staged
 
 #: Words in a window, and how many of them must be plain words.
 WIDTH, PLAIN = 8, 4
+#: Words added or left out by which the windows of one occurrence may be shifted against each other.
+SHIFT = 4
 #: Bits of the table that tells a scan which windows can be in the benchmark.
 FILTER_BITS = 1 << 22
 NUMBER, UNIT, NAME = 1, 2, 3
@@ -64,6 +67,12 @@ def template_windows(text_of: np.ndarray, value: np.ndarray, slot: np.ndarray,
     Without ``names``, only numbers are placeholders.
     """
     slot = slot if names else np.where(slot == NUMBER, slot, 0)
+    again = np.append(False, (slot[1:] == slot[:-1]) & (slot[1:] > 0) & (text_of[1:] == text_of[:-1]))[:len(slot)]
+    if again.any():
+        start = np.flatnonzero(~again)
+        order = np.arange(len(slot)) - np.repeat(start, np.diff(np.append(start, len(slot))))
+        value = np.add.reduceat(np.where(order > 0, mix(value + order.astype(np.uint64)), value), start)
+        text_of, slot = text_of[start], slot[start]
     form = np.where(slot > 0, mix(slot.astype(np.uint64)), value)
     count = max(0, len(form) - WIDTH + 1)
     weights = mix(np.arange(101, 101 + WIDTH, dtype=np.uint64)) | np.uint64(1)
@@ -116,7 +125,11 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, coverage: float = 0
         only[row["bit"]] = True
     usable = items.groupBy("item_id", "names").agg(F.countDistinct("place").alias("windows"))
     found = _windows(documents, "doc_id", only).select("doc_id", "hash", F.col("place").alias("at"), F.col("slots").alias("values"))
-    met = staged(found.join(items, "hash").withColumn("from", F.col("at") - F.col("place")), "matched-windows")
+    # Offsets that differ by up to SHIFT share one of two overlapping ranges; the exact offset counts by itself too.
+    offset = F.col("at") - F.col("place")
+    ranges = [F.struct(F.lit(i).alias("kind"), F.floor((offset + add) / wide).alias("number")) for i, (add, wide) in enumerate(
+        [(0, 1), (0, 2 * SHIFT + 2), (SHIFT + 1, 2 * SHIFT + 2)])]
+    met = staged(found.join(items, "hash").withColumn("from", F.explode(F.array(*ranges))), "matched-windows")
     spot = ["doc_id", "item_id", "names", "from"]
     places = met.groupBy(spot).agg(F.countDistinct("place").alias("met"))
     pairs = met.select(*spot, F.explode(F.arrays_zip("slots", "values")).alias("s")).select(*spot, "s.slots", "s.values").distinct()
