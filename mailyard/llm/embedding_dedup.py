@@ -3,8 +3,9 @@
 A neighbour graph starts from vectors that fall close together in a few random orders. It is
 then refined: the neighbours of each vector are compared with each other, because a
 neighbour's neighbour is likely a neighbour. After each refinement the edges that reach the
-threshold are joined to components, and an audit compares a sample of vectors with all
-others; refining stops when the components hold nearly all pairs that the audit found.
+threshold are joined to components. An audit compares a sample of vectors with all others, and
+each round brings new random orders. Refining stops when the components hold nearly all links of
+the audited vectors, also of those in small groups, and new orders join hardly anything more.
 
 A fixed number of neighbours is saturated in a large group of near duplicates. Every link lies
 inside a component, so lists are enlarged to the whole component, whose members are
@@ -24,10 +25,13 @@ from mailyard.operators.graph import components
 from mailyard.session import staged
 
 NEIGHBOURS, ORDERS, GROUP = 8, 4, 256
-#: Vectors in a block of the final comparison, and in the audit.
-BLOCK, AUDIT = 256, 200
-#: Share of the audited pairs at which refining stops, and refinements at most.
-RECALL, REFINEMENTS = 0.995, 6
+#: Vectors in a block of the final comparison.
+BLOCK = 256
+#: The audit goes on until it has met so many linked vectors of small groups or compared so many
+#: vectors; links rarer than that are judged by what new orders still find.
+AUDITED, COMPARED = 200, 1 << 15
+#: Share of an audited vector's links, on average, at which refining stops.
+RECALL = 0.995
 EDGE = "a long, b long, sim double"
 
 
@@ -51,17 +55,17 @@ def _edges(parts: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(sim)], names=["a", "b", "sim"])
 
 
-def _first_graph(vectors: DataFrame, dims: int) -> DataFrame:
-    """Compare vectors that are close in orders made by the signs of random projections."""
+def _near_in_orders(vectors: DataFrame, dims: int, turn: int, neighbours: int) -> DataFrame:
+    """Compare vectors that are close in orders made by the signs of random projections, new ones each turn."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), GROUP):
                 part = batch.slice(max(0, min(i, len(batch) - GROUP)), GROUP)
-                yield _edges([_closest(part["id"].to_numpy(), _matrix(part["v"]), NEIGHBOURS)])
+                yield _edges([_closest(part["id"].to_numpy(), _matrix(part["v"]), neighbours)])
 
     graph = None
-    for order in range(ORDERS):
+    for order in range(turn * ORDERS, (turn + 1) * ORDERS):
         planes = np.random.default_rng(order).standard_normal((24, dims))
 
         def code(batches: Iterator[pa.RecordBatch], planes: np.ndarray = planes) -> Iterator[pa.RecordBatch]:
@@ -73,16 +77,16 @@ def _first_graph(vectors: DataFrame, dims: int) -> DataFrame:
         coded = vectors.select("id", "v").mapInArrow(code, "id long, v array<float>, code long")
         edges = coded.repartitionByRange("code", "id").sortWithinPartitions("code", "id").select("id", "v").mapInArrow(compare, EDGE)
         graph = edges if graph is None else graph.union(edges)
-    return _best(graph)
+    return graph
 
 
-def _best(edges: DataFrame) -> DataFrame:
+def _best(edges: DataFrame, neighbours: int) -> DataFrame:
     """Keep the closest neighbours of each vector."""
     place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("sim"), "b"))
-    return staged(edges.dropDuplicates(["a", "b"]).withColumn("place", place).where(F.col("place") <= NEIGHBOURS).drop("place"), "graph")
+    return staged(edges.dropDuplicates(["a", "b"]).withColumn("place", place).where(F.col("place") <= neighbours).drop("place"), "graph")
 
 
-def _refined(graph: DataFrame, vectors: DataFrame) -> DataFrame:
+def _refined(graph: DataFrame, vectors: DataFrame, neighbours: int) -> DataFrame:
     """Compare each vector's neighbours, in both directions, with each other and itself."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,31 +95,52 @@ def _refined(graph: DataFrame, vectors: DataFrame) -> DataFrame:
             for near in batch["near"]:
                 ids, first = np.unique(near.values.field("b").to_numpy(), return_index=True)
                 if len(ids) > 1:
-                    parts.append(_closest(ids, _matrix(near.values.field("v"))[first], 4))
+                    parts.append(_closest(ids, _matrix(near.values.field("v"))[first], neighbours // 2))
             if parts:
                 yield _edges(parts)
 
     back = graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "sim")
     place = F.row_number().over(Window.partitionBy("a").orderBy(F.xxhash64("a", "b")))
-    back = back.withColumn("place", place).where(F.col("place") <= NEIGHBOURS).drop("place")
+    back = back.withColumn("place", place).where(F.col("place") <= neighbours).drop("place")
     pairs = graph.union(back).select("a", "b").distinct().union(vectors.select("id", "id"))
     lists = pairs.join(vectors.select(F.col("id").alias("b"), "v"), "b").groupBy("a").agg(F.collect_list(F.struct("b", "v")).alias("near"))
-    return _best(graph.union(lists.select("near").mapInArrow(compare, EDGE)))
+    return _best(graph.union(lists.select("near").mapInArrow(compare, EDGE)), neighbours)
 
 
-def _audit(vectors: DataFrame, threshold: float) -> DataFrame:
-    """All links of a sample of vectors, found by comparing them with every other one."""
-    sample = vectors.orderBy(F.xxhash64("id")).limit(AUDIT).toArrow()
+def _links_of(sample: pa.Table, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The links of a few vectors, found by comparing them with every other one.
+
+    Of a vector with many links, each block of others gives only the first few.
+    """
     ids, x = sample["id"].to_numpy(), _matrix(sample["v"].combine_chunks())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(i, 4096) for i in range(0, len(batch), 4096)):
+            for part in (batch.slice(i, 1024) for i in range(0, len(batch), 1024)):
+                others = part["id"].to_numpy()
                 sims = x @ _matrix(part["v"]).T
-                i, j = np.nonzero(sims >= threshold)
-                yield _edges([(ids[i], part["id"].to_numpy()[j], sims[i, j])])
+                i, j = np.nonzero((sims >= threshold) & (ids[:, None] != others))
+                few = np.arange(len(i)) - np.searchsorted(i, i) <= NEIGHBOURS
+                yield _edges([(ids[i[few]], others[j[few]], sims[i[few], j[few]])])
+
+    return staged(vectors.select("id", "v").mapInArrow(compare, EDGE), "audit")
 
-    return staged(vectors.select("id", "v").mapInArrow(compare, EDGE).where("a != b"), "audit")
+
+def _audit(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Links of random vectors, with ``small`` telling whether the vector has few of them."""
+    placed = vectors.select("id", "v", F.xxhash64("id").alias("place"))
+    found, small, compared, size, rest = None, 0, 0, 512, placed
+    while small < AUDITED and compared < COMPARED:
+        sample = rest.orderBy("place").limit(size).toArrow()
+        if not len(sample):
+            break
+        links = _links_of(sample, vectors, threshold)
+        found = links if found is None else found.union(links)
+        small += links.groupBy("a").count().where(F.col("count") <= NEIGHBOURS).count()
+        compared += len(sample)
+        rest, size = placed.where(F.col("place") > sample["place"][-1].as_py()), min(2 * size, 4096)
+    counts = found.groupBy("a").agg((F.count("*") <= NEIGHBOURS).alias("small"))
+    return staged(found.select("a", "b").join(counts, "a"), "audited-links")
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
@@ -136,15 +161,28 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     rows = rows.withColumn("v", F.when(F.size("v") == common["dims"], F.col("v")))
     nodes = staged(rows.where("v is not null").groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")), "vectors")
 
-    graph, truth = _first_graph(nodes, common["dims"]), _audit(nodes, threshold)
-    for _ in range(REFINEMENTS):
-        graph = _refined(graph, nodes)
-        groups = staged(components(graph.where(F.col("sim") >= threshold)), "groups")
+    truth, neighbours, turn, joined = _audit(nodes, threshold), NEIGHBOURS, 0, None
+    graph = groups = None
+    while True:
+        near = _near_in_orders(nodes, common["dims"], turn, neighbours)
+        graph = _refined(_best(near if graph is None else graph.union(near), neighbours), nodes, neighbours)
+        close = graph.where(F.col("sim") >= threshold).select("a", "b")
+        groups = staged(components(close if groups is None else close.union(groups)), "groups")
         a, b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"{x}_group")) for x in "ab")
         together = F.coalesce(F.col("a_group") == F.col("b_group"), F.lit(False)).cast("int")
-        found = truth.join(a, "a", "left").join(b, "b", "left").agg(F.avg(together)).first()[0]
-        if found is None or found >= RECALL:
+        by_vector = truth.join(a, "a", "left").join(b, "b", "left").groupBy("a", "small").agg(F.avg(together).alias("found"))
+        recall = min((r["found"] for r in by_vector.groupBy("small").agg(F.avg("found").alias("found")).collect()), default=1.0)
+        others = F.col("count") - 1
+        sizes = groups.groupBy("component").count().agg(
+            F.coalesce(F.sum(others), F.lit(0)), F.coalesce(F.sum(F.when(others <= NEIGHBOURS, others)), F.lit(0))).first()
+        settled = joined is not None and sizes[0] - joined <= (1 - RECALL) * sizes[1]
+        if settled and recall >= RECALL:
             break
+        # What new orders do not find lies beyond the closest neighbours.
+        neighbours *= 2 if settled else 1
+        turn, joined = turn + 1, sizes[0]
+    if recall < 1:
+        groups = staged(components(groups.select("node", "component").toDF("a", "b").union(truth.select("a", "b"))), "groups")
     links = _all_links(nodes.join(groups, F.col("id") == F.col("node")), threshold)
     by_node = nodes.join(groups, F.col("id") == F.col("node"), "left").join(links, "id", "left").select(
         "v", F.coalesce("component", "id").alias("component_id"), (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"))

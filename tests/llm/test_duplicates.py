@@ -107,5 +107,19 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
         assert tuple(got[1000 + i]) == (1000 + i, 0, 1000 + i, True)
 
 
+def test_isolated_pairs_are_linked_beside_a_large_group(spark):
+    rng = np.random.default_rng(3)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    group = unit(rng.standard_normal((1, 32))) + 0.02 * rng.standard_normal((3000, 32))
+    first, single = unit(rng.standard_normal((1500, 32))), unit(rng.standard_normal((9000, 32)))
+    second = first + 0.28 * unit(rng.standard_normal((1500, 32)))
+    x = np.concatenate([first, second, group, single]).astype(np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    component = {r["vec_id"]: r["component_id"] for r in near_duplicates(vectors).collect()}
+    close = (unit(x[:1500].astype(float)) * unit(x[1500:3000].astype(float))).sum(axis=1) >= 0.95
+    assert close.sum() > 1000
+    assert np.mean([component[1500 + i] == i for i in np.flatnonzero(close)]) >= 0.995
+
+
 def test_no_vectors(spark):
     assert near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
