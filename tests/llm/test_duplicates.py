@@ -9,7 +9,7 @@ import pytest
 
 from mailyard.llm.embedding_dedup import near_duplicates
 from mailyard.llm.ngram_join import similar_documents
-from mailyard.llm.substring_dedup import compact_windows, repeated_passages
+from mailyard.llm.substring_dedup import compact_windows, repeated_passages, shared_passages
 from mailyard.operators.graph import components
 from tests.llm.rows import odd_texts, prose, table
 
@@ -90,6 +90,14 @@ def test_repeated_passages(spark):
     assert repeated_passages(table(spark, [])).count() == 0
 
 
+def test_earlier_repeats_do_not_break_a_passage():
+    passage, other = np.arange(1, 57), np.arange(1000, 2000)
+    source = np.concatenate([other[:50], passage[28:29], other[50:150], passage[40:42], other[150:200], passage, other[200:300]]).astype(np.uint64)
+    text = np.concatenate([other[500:540], passage, other[600:700]]).astype(np.uint64)
+    assert shared_passages(text, source, 46, 0.8) == [(40, 95, 203, 258, 1.0)]
+    assert shared_passages(text, other[700:].astype(np.uint64), 46, 0.8) == []
+
+
 def test_near_duplicate_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((40, 16))
