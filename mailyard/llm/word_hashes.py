@@ -86,6 +86,18 @@ def hash_words(texts: pa.Array, lower: bool = True) -> WordBatch:
     return WordBatch(hash_spans(data, starts, ends), np.searchsorted(starts, at), starts, ends, data)
 
 
+def joined_words(words: WordBatch, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of the words of each text joined by one space, all or those that ``keep`` marks, and the texts' offsets."""
+    chosen = np.arange(len(words.starts)) if keep is None else np.flatnonzero(keep)
+    text_of = np.searchsorted(words.first, chosen, "right") - 1
+    last = np.append(text_of[1:] != text_of[:-1], True)[:len(chosen)]
+    sizes = words.ends[chosen] - words.starts[chosen] + ~last
+    at = np.concatenate([[0], np.cumsum(sizes)])
+    out = words.data[np.repeat(words.starts[chosen] - at[:-1], sizes) + np.arange(at[-1])] if at[-1] else np.zeros(0, np.uint8)
+    out[at[1:][~last] - 1] = 32
+    return out, at[np.searchsorted(text_of, np.arange(len(words.first)))]
+
+
 def shingle_hashes(words: WordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``size`` words, and the offsets of each text's runs.
 
