@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ from mailyard.session import staged
 DEPTH = 5
 #: Bytes of text in a chunk, and distinct strings that one task weighs at a time.
 CHUNK_BYTES, TASK_STRINGS = 32 << 20, 1 << 19
+#: Bytes of text that are compressed together.
+PACK_BYTES = 1 << 20
 _END = 10
 #: Words have negative keys, strings of bytes positive ones; the end mark is a word too.
 _WORD = np.uint64(1 << 63)
@@ -71,18 +74,40 @@ def _counted(keys: np.ndarray, learnt: bool) -> tuple[np.ndarray, np.ndarray]:
     return keys, counts if learnt else np.zeros(len(keys), np.int64)
 
 
+def _packed(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(packed: pa.Array | pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
+    for value in packed:
+        yield from pa.ipc.open_stream(value.as_buffer())
+
+
 def _chunks(documents: DataFrame) -> DataFrame:
-    """Number the rows by chunks of neighbouring texts of about CHUNK_BYTES."""
+    """chunk and texts: neighbouring rows, compressed together, in chunks of about CHUNK_BYTES."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, held, waiting, size = TaskContext.get().partitionId() << 24, 0, [], 0
+
+        def packed() -> pa.RecordBatch:
+            rows = pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
+            return pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([_packed(rows)], pa.binary())], names=["chunk", "texts"])
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, held = TaskContext.get().partitionId() << 24, 0
         for batch in small_batches(batches):
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(batch.num_rows, chunk))], names=[*batch.schema.names, "chunk"])
-            held += batch.nbytes
-            if held >= CHUNK_BYTES:
-                chunk, held = chunk + 1, 0
+            waiting.append(batch)
+            size += batch.nbytes
+            if size >= PACK_BYTES:
+                yield packed()
+                held, waiting, size = held + size, [], 0
+                if held >= CHUNK_BYTES:
+                    chunk, held = chunk + 1, 0
+        if waiting:
+            yield packed()
 
-    return documents.mapInArrow(number, "doc_id long, text string, learnt boolean, chunk long")
+    return documents.mapInArrow(pack, "chunk long, texts binary")
 
 
 def _contents(texts: DataFrame, depth: int) -> DataFrame:
@@ -91,26 +116,29 @@ def _contents(texts: DataFrame, depth: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, parts = None, []
 
-        def total() -> pa.RecordBatch:
-            keys, counts = _summed(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+        def total() -> tuple[np.ndarray, np.ndarray]:
+            return _summed(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+
+        def counted() -> pa.RecordBatch:
+            keys, counts = total()
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), chunk)), pa.array(keys), pa.array(counts)], names=["chunk", "key", "n"])
 
-        for batch in small_batches(batches):
-            for value in batch["chunk"].unique().to_pylist():
-                rows = batch.filter(pa.compute.equal(batch["chunk"], value))
+        for batch in batches:
+            for i, value in enumerate(batch["chunk"].to_pylist()):
                 if value != chunk and parts:
-                    yield total()
+                    yield counted()
                     parts = []
                 chunk = value
-                for learnt in (True, False):
-                    some = rows.filter(pa.compute.equal(rows["learnt"], learnt))
-                    if some.num_rows:
-                        words, _, strings, _ = _keys(some["text"], depth)
-                        parts += [_counted(words, learnt), _counted(strings, learnt), _counted(np.full(some.num_rows, _END_WORD), learnt)]
+                for rows in _unpacked(batch["texts"][i:i + 1]):
+                    for learnt in (True, False):
+                        some = rows.filter(pc.equal(rows["learnt"], learnt))
+                        if some.num_rows:
+                            words, _, strings, _ = _keys(some["text"], depth)
+                            parts += [_counted(words, learnt), _counted(strings, learnt), _counted(np.full(some.num_rows, _END_WORD), learnt)]
                 if len(parts) > 60:
-                    parts = [_summed(*(np.concatenate(x) for x in zip(*parts, strict=True)))]
+                    parts = [total()]
         if parts:
-            yield total()
+            yield counted()
 
     return texts.mapInArrow(count, "chunk long, key long, n long")
 
@@ -262,7 +290,7 @@ def score_texts(documents: DataFrame, learnt: Column, depth: int = DEPTH) -> Dat
         base = np.log10((np.where(keys < 0, values, 0) + 0.1) / (tokens + 0.1 * (kinds + 1)))
         end = int(np.searchsorted(keys, _END_WORD))
         parts = []
-        for batch in small_batches(iter(texts.combine_chunks().to_batches())):
+        for batch in _unpacked(texts["texts"]):
             words, first, strings, strings_at = _keys(batch["text"], depth)
             word, string = np.searchsorted(keys, words), np.searchsorted(keys, strings)
             known_before = np.append(0, np.cumsum(values[word] > 0))
