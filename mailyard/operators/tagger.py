@@ -1,28 +1,35 @@
 """Gazetteer entity tagger: find known names in cleaned message bodies.
 
 The gazetteer is a table of (phrase, entity_type), for example the names an earlier model
-tagged. Bodies are matched as token sequences: every token that starts with a capital
-letter starts candidate phrases of 1 to n tokens (n: the longest gazetteer phrase), the
-candidates are joined to the gazetteer (Spark broadcasts it when adaptive execution
-measures it small, else it uses a sort-merge join), and overlaps are resolved per message
-leftmost first, then longest. Only names present in the gazetteer are found. A statistical tagger can be
-plugged in with ``tag_with``, which runs it on Arrow batches of texts and returns its raw
-output for ``operators.entities.flatten_annotations``.
+tagged. Its names form a trie over tokens, and each body is walked once: only where a token
+begins some name does the walk follow the trie. Bodies are never copied or shuffled; of the
+names found, overlaps are resolved per message leftmost first, then longest. Executors hold
+at most NAMES_PER_TRIE names at a time, and a larger gazetteer is walked in several tries.
+
+Only names present in the gazetteer are found. A statistical tagger can be plugged in with
+``mentions_by`` (one text at a time) or ``tag_with``, which runs it on Arrow batches of texts and
+returns its raw output for ``operators.entities.flatten_annotations``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, reduce
 
 import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .. import schemas
 from ..functions import clean_text, trim_space
 from .entities import KEPT_TYPES
 
 _CANDIDATE = "struct<start:int,n:int,phrase:string,entity_type:string>"
+#: Names that a trie holds at most, about 200 MB in a Python worker.
+NAMES_PER_TRIE = 500_000
 
 
 def phrase_key(text) -> F.Column:
@@ -45,25 +52,65 @@ def gazetteer_from_mentions(mentions: DataFrame) -> DataFrame:
     )
 
 
-def tag_bodies(texts: DataFrame, gazetteer: DataFrame, max_tokens: int | None = None, text: str = "text") -> DataFrame:
+def name_trie(names: Iterable[tuple[str, str]]) -> dict:
+    """Nested dictionaries from token to token; a name's type stands under the empty token at its end.
+
+    A name given with several types keeps the first by name.
+    """
+    trie: dict = {}
+    for phrase, entity_type in names:
+        node = trie
+        for token in phrase.split(" "):
+            node = node.setdefault(token, {})
+        node[""] = min(entity_type, node.get("", entity_type))
+    return trie
+
+
+@lru_cache(maxsize=1)
+def _worker_trie(names: Broadcast) -> dict:
+    """The trie of a worker's latest names, built once for all its tasks."""
+    return name_trie(names.value)
+
+
+def names_in(text: str, trie: dict) -> Iterator[tuple[int, int, str, str]]:
+    """(start, number of tokens, phrase, entity_type) of every name in a single-spaced text, overlaps included."""
+    tokens = text.split(" ")
+    for start in [i for i, token in enumerate(tokens) if token in trie]:
+        node, end = trie, start
+        while end < len(tokens) and tokens[end] and tokens[end] in node:
+            node, end = node[tokens[end]], end + 1
+            if "" in node:
+                yield start, end - start, " ".join(tokens[start:end]), node[""]
+
+
+def _candidates(texts: DataFrame, names: Broadcast) -> DataFrame:
+    """One row per name found in (id, text): id, start, n, phrase, entity_type."""
+    schema = StructType([texts.schema["id"], *StructType.fromDDL(_CANDIDATE.removeprefix("struct<").removesuffix(">")).fields])
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = _worker_trie(names)
+        for batch in batches:
+            found = [(row, *name) for row, text in enumerate(batch["text"].to_pylist()) for name in names_in(text, trie)]
+            rows, starts, sizes, phrases, types = zip(*found, strict=True) if found else ((),) * 5
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].take(pa.array(rows, pa.int32())), pa.array(starts, pa.int32()), pa.array(sizes, pa.int32()),
+                 pa.array(phrases, pa.string()), pa.array(types, pa.string())], names=schema.names)
+
+    return texts.mapInArrow(walk, schema)
+
+
+def tag_bodies(texts: DataFrame, gazetteer: DataFrame, text: str = "text") -> DataFrame:
     """Mentions (id, pos, finished_ner_chunk, entity_type) of gazetteer phrases in texts.
 
-    Names are looked up by their first token and then compared with what follows it, up to
-    ``max_tokens`` tokens (by default the longest gazetteer phrase).
+    A null text has no mentions, and rows that share an id count as one message.
     """
-    if max_tokens is None:
-        max_tokens = gazetteer.agg(F.max("n")).collect()[0][0] or 1
-    tokens = F.split(phrase_key(F.col(text)), " ")
-    names = gazetteer.select("phrase", "n", "entity_type", F.substring_index("phrase", " ", 1).alias("first"))
-    following = F.transform(F.col("tokens"), lambda _, i: F.slice("tokens", i + 1, max_tokens))
-    candidates = (
-        texts.select("id", tokens.alias("tokens"))
-        .select("id", F.posexplode(following).alias("at", "following"))
-        .withColumn("first", F.element_at("following", 1))
-        .join(names, "first")
-        .filter(F.array_join(F.slice("following", F.lit(1), F.col("n")), " ") == F.col("phrase"))
-        .select("id", (F.col("at") + 1).alias("start"), "n", "phrase", "entity_type")
-    )
+    names = gazetteer.select("phrase", "entity_type").filter("phrase != '' and entity_type is not null")
+    tries = max(1, -(-names.count() // NAMES_PER_TRIE))
+    piece = F.pmod(F.xxhash64("phrase"), F.lit(tries))
+    bodies = texts.select("id", phrase_key(F.col(text)).alias("text")).filter("text is not null")
+    context = texts.sparkSession.sparkContext
+    candidates = reduce(DataFrame.unionAll, [
+        _candidates(bodies, context.broadcast([tuple(r) for r in names.filter(piece == i).collect()])) for i in range(tries)])
     ordered = F.array_sort(
         F.collect_list(F.struct("start", F.col("n") * -1, "n", "phrase", "entity_type")),
     )

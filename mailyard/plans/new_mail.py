@@ -1,32 +1,31 @@
 """Take newly arrived mail from raw files to stored and analysed messages in one run.
 
-Each ingest adds one segment to ``emails``. ``analysed_segments`` names those whose messages
-have all their analyses, so a run also completes what a stopped run had stored, and never
-touches earlier mail.
+Each run adds one segment to ``emails``, whose tag it first notes in ``new_mail_runs``. Once all
+its messages are analysed, ``analysed_segments`` names it too. So a run also completes what a
+stopped run had stored, and never touches other mail.
 """
 
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators.classify import load_model
 from ..operators.entities import flatten_annotations, pivot_mentions
 from ..operators.tagger import gazetteer_from_mentions, tag_bodies
 from ..session import build_session, fresh_folder
-from ..sources.maildir import scan_mail_directory
 from ..sources.tables import mail_file_listing, read_table, table_path
 from ..store import TableStore, glob_literal
-from .ingest import ingest_files
+from .ingest import directory_files, ingest_files
 from .language import language_model_of_tables, languages_of
 from .spam import spam_flags_of, spam_model_of_tables
 from .views import enriched
 
-ANALYSED = "segment string"
+RUNS, ANALYSED = "tag string", "segment string"
 
 
 def _lacking(messages: DataFrame, store: TableStore, table: str) -> DataFrame:
@@ -34,13 +33,16 @@ def _lacking(messages: DataFrame, store: TableStore, table: str) -> DataFrame:
 
 
 def ingest_and_analyse(spark: SparkSession, files: DataFrame, store: TableStore, language: PipelineModel,
-                       spam: PipelineModel, gazetteer: DataFrame, unique_paths: bool = False) -> DataFrame:
+                       spam: PipelineModel, gazetteer: DataFrame) -> DataFrame:
     """Store the new files of a listing, analyse them, and return them with their analyses."""
-    ingest_files(spark, files, store, unique_paths)
+    tag = uuid.uuid4().hex[:12]
+    store.append("new_mail_runs", spark.createDataFrame([(tag,)], RUNS))
+    ingest_files(spark, files, store, tag)
+    runs = {r["tag"] for r in store.read("new_mail_runs", RUNS).collect()}
     done = {r["segment"] for r in store.read("analysed_segments", ANALYSED).collect()} \
         if store.exists("analysed_segments") else set()
     segments = [s.path for s in store.segments("emails")
-                if s.complete and s.kind == "append" and s.path.rsplit("/", 1)[-1] not in done]
+                if s.complete and s.path.rsplit("-", 1)[-1] in runs and s.path.rsplit("/", 1)[-1] not in done]
     messages = spark.read.schema(schemas.EMAILS).parquet(*[glob_literal(p) for p in segments])
 
     store.append("language", languages_of(_lacking(messages, store, "language"), language))
@@ -73,7 +75,6 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--gazetteer-from", required=True, help="Parquet tagger output to learn names from")
     args = ap.parse_args(argv)
     spark = build_session("mailyard-new-mail")
-    files = scan_mail_directory(spark, args.mail_dir).drop("path").withColumn("path", F.col("filepath")).drop("filepath")
     names = gazetteer_from_mentions(flatten_annotations(spark.read.parquet(args.gazetteer_from)))
-    print(ingest_and_analyse(spark, files, TableStore(spark, args.store), load_model(args.language_model),
-                             load_model(args.spam_model), names, unique_paths=True).count())
+    print(ingest_and_analyse(spark, directory_files(spark, args.mail_dir), TableStore(spark, args.store), load_model(args.language_model),
+                             load_model(args.spam_model), names).count())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from mailyard.operators import tagger
 from mailyard.operators.entities import flatten_annotations, person_org_pairs, pivot_mentions
 from mailyard.operators.tagger import tag_bodies
@@ -65,6 +67,30 @@ def test_a_user_tagger_runs_in_batches_and_flattens(spark):
     assert got == [(1, 0, "Ann"), (1, 1, "Bob")]
 
 
+def test_names_equal_a_search_at_every_token(spark, monkeypatch):
+    rng = random.Random(3)
+    words = ["Ann", "of", "New", "York", "Gas", "the"]
+    names = {" ".join(rng.choices(words, k=rng.randint(1, 5))): rng.choice(["PER", "ORG", "LOC"]) for _ in range(40)}
+    texts = [" ".join(rng.choices([*words, "x", "y", "z"], k=rng.randint(0, 60))) for _ in range(50)] + [None, "", "  \n", " Ann,\tAnn "]
+    expected = []
+    for i, text in enumerate(texts):
+        tokens, at, pos = (text or "").replace(",", " ").split(), 0, 0
+        while at < len(tokens):
+            size = next((n for n in range(5, 0, -1) if len(tokens) >= at + n and " ".join(tokens[at:at + n]) in names), 0)
+            if size:
+                phrase = " ".join(tokens[at:at + size])
+                expected.append((i, pos, phrase, names[phrase]))
+                pos += 1
+            at += size or 1
+    gazetteer = spark.createDataFrame([*names.items(), (None, "PER"), ("", "PER"), ("z", None)], "phrase string, entity_type string")
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    for most in (tagger.NAMES_PER_TRIE, 7):  # one trie, then several
+        monkeypatch.setattr(tagger, "NAMES_PER_TRIE", most)
+        found = tag_bodies(rows, gazetteer)
+        assert sorted(tuple(r) for r in found.collect()) == expected
+    assert tag_bodies(rows, gazetteer.limit(0)).count() == tag_bodies(rows.limit(0), gazetteer).count() == 0
+
+
 def test_names_may_begin_with_any_character(spark):
     names = ["3M", "eBay", "Acme Corp of Ohio", "Acme"]
     mentions = spark.createDataFrame([(n, "ORG") for n in names], "finished_ner_chunk string, entity_type string")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mailyard import schemas
 from mailyard.operators.ids import assign_ids
-from mailyard.plans.ingest import ingest_files, run_ingest
+from mailyard.plans.ingest import directory_files, ingest_files, run_ingest
 from mailyard.session import fresh_folder
 from mailyard.sources.maildir import scan_mail_directory
 from mailyard.sources.tables import mail_file_listing, table_path
@@ -37,12 +37,30 @@ def _tree(files: dict[str, bytes]) -> str:
 def test_scan_reads_every_level_including_underscore_folders(spark):
     files = {"u1/inbox/1.": GOOD, "u1/_sent_mail/2.": GOOD, "u2/in box/deep/_old/3.": GOOD,
              "u2/résumés/4.": GOOD, "_top/5.": GOOD, "u3/empty/6.": b"",
+             "u1/inbox/_2.": GOOD, "u1/inbox/.3.": GOOD, "_8.": GOOD, "u1/100% #1?/a+b [x].": GOOD, "u1/inbox/_": b"",
              "a/b/c/d/e/f/g/h/i/j/k/l/m/_n/.o/7.": GOOD}
     rows = scan_mail_directory(spark, _tree(files)).collect()
     assert sorted(r.filepath for r in rows) == sorted(k for k, v in files.items() if v)
     assert all(bytes(r.content) == GOOD for r in rows)
 
 
+def test_scan_of_empty_folders_and_of_files_of_any_size(spark):
+    root = _tree({"u/1.": b"", "u/2.": bytes(range(256)) * 40_000, "u/3.": b"x"})
+    os.makedirs(os.path.join(root, "u", "_none"))
+    assert {r.filepath: (r.length, bytes(r.content)) for r in scan_mail_directory(spark, root).collect()} == {
+        "u/2.": (10_240_000, bytes(range(256)) * 40_000), "u/3.": (1, b"x")}
+    assert scan_mail_directory(spark, os.path.join(root, "u", "_none")).count() == 0
+
+
+def test_only_new_files_are_opened(spark):
+    root, store_root = _tree({"u/_1.": GOOD, "u/2.": NO_DATE}), fresh_folder(spark, "store-test")
+    assert run_ingest(spark, root, store_root).appended.count() == 2
+    os.replace(os.path.join(root, "u", "_1."), os.path.join(root, "u", "3."))
+    files = directory_files(spark, root)
+    os.remove(os.path.join(root, "u", "2."))  # listed and stored before, so nothing may read it
+    assert [r.filepath for r in ingest_files(spark, files, TableStore(spark, store_root)).appended.collect()] == ["u/3."]
+
+
 def test_directory_ingest_is_idempotent_and_quarantines(spark):
     root = _tree({"u/inbox/1.": GOOD, "u/inbox/2.": NO_FROM, "u/_sent/3.": NO_HEADERS, "u/x/4.": NO_DATE})
     store_root = fresh_folder(spark, "store-test")
