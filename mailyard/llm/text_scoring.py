@@ -35,7 +35,7 @@ DEPTH = 5
 #: Bytes of text in a chunk, and distinct strings that one task weighs at a time.
 CHUNK_BYTES, TASK_STRINGS = 32 << 20, 1 << 19
 #: Bytes of text that are compressed together.
-PACK_BYTES = 1 << 20
+PACK_BYTES = 1 << 18
 _END = 10
 #: Words have negative keys, strings of bytes positive ones; the end mark is a word too.
 _WORD = np.uint64(1 << 63)

@@ -9,7 +9,7 @@ import pytest
 
 from mailyard.llm.embedding_dedup import near_duplicates
 from mailyard.llm.ngram_join import similar_documents
-from mailyard.llm.substring_dedup import compact_windows, repeated_passages, shared_passages
+from mailyard.llm.substring_dedup import compact_windows, repeated_passages, shared_passages, stretches_around
 from mailyard.operators.graph import components
 from tests.llm.rows import odd_texts, prose, table
 
@@ -90,6 +90,32 @@ def test_repeated_passages(spark):
     assert repeated_passages(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize(("shared", "parts"), [(60, 0), (60, 30), (60, 45), (80, 45)])
+def test_passages_whose_parts_stand_in_older_documents(spark, shared, parts):
+    older, later = [], []
+    for i in range(200):
+        passage = prose(shared, 10_000 + i).split()
+        if parts:
+            older += [f"{prose(70, 20_000 + 2 * i + k)} {' '.join(part)} {prose(70, 30_000 + 2 * i + k)}"
+                      for k, part in enumerate((passage[:parts], passage[-parts:]))]
+        later += [f"{prose(80, 40_000 + 2 * i + k)} {' '.join(passage)} {prose(80, 50_000 + 2 * i + k)}" for k in (0, 1)]
+    found = {(r["source_doc_id"], r["doc_id"]) for r in repeated_passages(table(spark, older + later)).collect()}
+    pairs = {(len(older) + 2 * i, len(older) + 2 * i + 1) for i in range(200)}
+    assert len(found & pairs) >= 190 and found <= pairs
+
+
+def test_each_passage_around_a_centre_holds_a_stretch():
+    rng = np.random.default_rng(2)
+    for least in (5, 16, 46, 47):
+        shingles = rng.integers(0, 1 << 60, 4 * least).astype(np.uint64)
+        for first in range(least):
+            other = rng.integers(0, 1 << 60, 4 * least).astype(np.uint64)
+            centre = 2 * least
+            other[centre - first:centre - first + least] = shingles[centre - first:centre - first + least]
+            a, b = (int(stretches_around(x, np.array([0, len(x)]), np.array([centre]), np.array([0]), least)[0]) for x in (shingles, other))
+            assert any(a >> 12 * k & 4095 == b >> 12 * k & 4095 > 0 for k in range(5))
+
+
 def test_earlier_repeats_do_not_break_a_passage():
     passage, other = np.arange(1, 57), np.arange(1000, 2000)
     source = np.concatenate([other[:50], passage[28:29], other[50:150], passage[40:42], other[150:200], passage, other[200:300]]).astype(np.uint64)
