@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from mailyard.llm.staging import small_batches
 
-#: Known texts that a language's dictionary is made of at most, their longest size in characters, and its bytes.
+#: Known texts that a language's dictionary is made of at most, the characters taken from each, and its bytes.
 SAMPLE, SAMPLE_CHARS, DICTIONARY_BYTES = 200, 20_000, 100_000
 CHUNK = 2048
 LEAST_MARGIN = 0.02
@@ -35,10 +35,15 @@ def letters(text: str) -> str:
 
 
 def language_dictionaries(texts: DataFrame) -> dict[str, bytes]:
-    """A dictionary for each ``lang`` from a bounded sample of its texts, chosen by a hash of the text."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    known = texts.select("lang", "text").where(
-        F.col("lang").isNotNull() & (F.length("text") > 0) & (F.length("text") <= SAMPLE_CHARS))
+    """A dictionary for each ``lang`` from a bounded sample of its texts, chosen by a hash of the text.
+
+    Texts over SAMPLE_CHARS characters come last and give only so many of them. Rows without a
+    language or text teach nothing, and repeated rows count each.
+    """
+    start = F.substring("text", 1, SAMPLE_CHARS)
+    order = Window.partitionBy("lang").orderBy("long", "drawn", "text")
+    known = texts.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select(
+        "lang", start.alias("text"), (F.length("text") > SAMPLE_CHARS).alias("long"), F.xxhash64("text").alias("drawn"))
     rows = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE).orderBy("lang", "place").collect()
     joined: dict[str, list[str]] = {}
     for row in rows:
@@ -57,9 +62,10 @@ class Classifier:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and the relative margin to the next one; ``und`` and 0 for a text without letters."""
-        raw = letters(text or "").encode()
-        if not raw or not self.languages:
+        words = letters(text or "")
+        if not self.languages or not any(map(str.isalpha, words)):
             return "und", 0.0
+        raw = words.encode()
         chunks = [raw[i:i + CHUNK] for i in range(0, len(raw), CHUNK)]
         sizes = [sum(len(c.compress(x)) for x in chunks) for c in self.compressors]
         best = min(range(len(sizes)), key=sizes.__getitem__)
@@ -68,7 +74,10 @@ class Classifier:
 
 
 def detect_languages(documents: DataFrame, dictionaries: dict[str, bytes], least_margin: float = LEAST_MARGIN) -> DataFrame:
-    """doc_id, lang_pred, score (the margin, 0 to 1) and certain (whether it reaches ``least_margin``)."""
+    """doc_id, lang_pred, score (the margin, 0 to 1) and certain (whether it reaches ``least_margin``), row by row.
+
+    A text that is null, empty or without letters gets ``und`` and 0.
+    """
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier = Classifier(dictionaries)

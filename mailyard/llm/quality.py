@@ -109,12 +109,16 @@ def _sample_features(documents: DataFrame) -> np.ndarray:
     return x.flatten().to_numpy().reshape(len(x), -1) if len(x) else np.zeros((0, 1))
 
 
+def undecided() -> QualityModel:
+    """A model that gives every text one half, for when there is nothing to learn from."""
+    size = text_features(pa.array([""])).shape[1]
+    return QualityModel(np.zeros(size), np.ones(size), np.zeros(2 * size + 1))
+
+
 def fit_quality(positives: DataFrame, unlabelled: DataFrame, prior: float) -> QualityModel:
-    """Fit on texts known to be good and on texts of unknown quality (doc_id, text)."""
+    """Fit on texts known to be good and on texts of unknown quality (doc_id, text); without either, ``undecided``."""
     good, rest = _sample_features(positives), _sample_features(unlabelled)
-    if not len(good) or not len(rest):
-        raise ValueError("fitting needs at least one good and one unlabelled text")
-    return fit_positive_unlabelled(good, rest, prior)
+    return fit_positive_unlabelled(good, rest, prior) if len(good) and len(rest) else undecided()
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -146,15 +150,17 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 def fit_from_labels(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on the labelled good documents that are not held out, and on all unlabelled ones.
 
-    The prior is the share of good documents among the labelled ones that are not held out.
+    The prior is the share of good documents among the labelled ones that are not held out. If all
+    documents have labels, all of them stand for the mixture, labels unseen. Without any good
+    document, the model is ``undecided``.
     """
     known = labels.where(~held_out() & F.col("quality").isNotNull()).select("doc_id", "quality")
     prior = known.agg(F.avg("quality")).first()[0]
     if not prior:
-        raise ValueError("no document is labelled good")
+        return undecided()
     good = documents.select("doc_id", "text").join(known.where("quality = 1"), "doc_id", "left_semi")
     rest = documents.select("doc_id", "text").join(labels.select("doc_id"), "doc_id", "left_anti")
-    return fit_quality(good, rest, prior)
+    return fit_quality(good, documents if rest.isEmpty() else rest, prior)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
