@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from mailyard.llm.staging import small_batches
 from mailyard.llm.word_hashes import hash_words, mix
@@ -133,13 +134,17 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def keep_good(documents: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
-    """The rows whose text scores ``least`` or more, with all their columns, in one pass."""
+    """The rows whose text scores ``least`` or more, with all their columns; null counts as an empty text.
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            yield batch.filter(pa.array(model.score(text_features(batch["text"])) >= least))
+    Only texts go to Python, and only decisions come back.
+    """
+
+    @F.arrow_udf(BooleanType())
+    def good(texts: pa.Array) -> pa.Array:
+        parts = small_batches(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]))
+        return pa.concat_arrays([pa.array(model.score(text_features(part["text"])) >= least) for part in parts] or [pa.array([], pa.bool_())])
 
-    return documents.mapInArrow(choose, documents.schema)
+    return documents.where(good("text"))
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:
