@@ -9,7 +9,7 @@ import pytest
 
 from mailyard.llm.embedding_dedup import near_duplicates
 from mailyard.llm.ngram_join import similar_documents
-from mailyard.llm.substring_dedup import compact_windows, repeated_passages, shared_passages, stretches_around
+from mailyard.llm.substring_dedup import compact_windows, repeated_passages, running_sums, shared_passages, stretches_around
 from mailyard.operators.graph import components
 from tests.llm.rows import odd_texts, prose, table
 
@@ -112,7 +112,7 @@ def test_each_passage_around_a_centre_holds_a_stretch():
             other = rng.integers(0, 1 << 60, 4 * least).astype(np.uint64)
             centre = 2 * least
             other[centre - first:centre - first + least] = shingles[centre - first:centre - first + least]
-            a, b = (int(stretches_around(x, np.array([0, len(x)]), np.array([centre]), np.array([0]), least)[0]) for x in (shingles, other))
+            a, b = (int(stretches_around(running_sums(x), np.array([0, len(x)]), np.array([centre]), np.array([0]), least)[0]) for x in (shingles, other))
             assert any(a >> 12 * k & 4095 == b >> 12 * k & 4095 > 0 for k in range(5))
 
 
