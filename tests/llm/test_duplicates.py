@@ -9,7 +9,7 @@ import pytest
 
 from mailyard.llm.embedding_dedup import near_duplicates
 from mailyard.llm.ngram_join import similar_documents
-from mailyard.llm.substring_dedup import compact_windows, repeated_passages, running_sums, shared_passages, stretches_around
+from mailyard.llm.substring_dedup import compact_windows, repeated_passages, shared_passages, stretch_hashes, stretches_around
 from mailyard.operators.graph import components
 from tests.llm.rows import odd_texts, prose, table
 
@@ -112,10 +112,20 @@ def test_each_passage_around_a_centre_holds_a_stretch():
             other = rng.integers(0, 1 << 60, 4 * least).astype(np.uint64)
             centre = 2 * least
             other[centre - first:centre - first + least] = shingles[centre - first:centre - first + least]
-            a, b = (int(stretches_around(running_sums(x), np.array([0, len(x)]), np.array([centre]), np.array([0]), least)[0]) for x in (shingles, other))
+            a, b = (int(stretches_around(stretch_hashes(x, np.array([0, len(x)]), least), np.array([centre]), least)[0]) for x in (shingles, other))
             assert any(a >> 12 * k & 4095 == b >> 12 * k & 4095 > 0 for k in range(5))
 
 
+def test_no_stretch_leaves_its_text():
+    offsets = np.array([0, 3, 3, 60, 160])
+    shingles = np.arange(1, 161).astype(np.uint64)
+    found = stretches_around(stretch_hashes(shingles, offsets, 46), np.arange(160), 46)
+    for centre in range(160):
+        text = np.searchsorted(offsets, centre, "right") - 1
+        inside = [offsets[text] <= centre + 1 + 9 * k - 37 and centre + 1 + 9 * k <= offsets[text + 1] for k in range(5)]
+        assert [int(found[centre]) >> 12 * k & 4095 > 0 for k in range(5)] == inside
+
+
 def test_earlier_repeats_do_not_break_a_passage():
     passage, other = np.arange(1, 57), np.arange(1000, 2000)
     source = np.concatenate([other[:50], passage[28:29], other[50:150], passage[40:42], other[150:200], passage, other[200:300]]).astype(np.uint64)
