@@ -3,10 +3,9 @@
 Each write goes to a new segment folder ``<root>/<table>/<seq>-<kind>-<tag>``. Spark marks a
 segment complete with ``_SUCCESS`` only when its job commits, so a stopped write leaves no
 complete segment and readers keep seeing the previous state. A table is its newest complete
-``base`` segment plus the complete ``append`` and ``upsert`` segments after it; before any base
-exists, the table starts from an optional input dataset (for example an existing store written
-by another tool). Once a table has upserts, readers see the newest row of each id. Nothing is ever deleted: older segments stay for audit until an operator
-removes them.
+``base`` segment plus the complete ``append`` segments after it; before any base exists, the
+table starts from an optional input dataset (for example an existing store written by another
+tool). Nothing is ever deleted: older segments stay for audit until an operator removes them.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import types as T
 
 from . import schemas
 
-_SEGMENT = re.compile(r"^(\d{8})-(base|append|upsert)-([0-9a-f]+)$")
+_SEGMENT = re.compile(r"^(\d{8})-(base|append)-([0-9a-f]+)$")
 
 
 @dataclass(frozen=True)
@@ -114,13 +113,7 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.parquet(*[glob_literal(p) for p in paths])
-        if not any("-upsert-" in p.rsplit("/", 1)[-1] for p in paths):
-            return df
-        seq = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{8})-[a-z]+-[0-9a-f]+/[^/]*$", 1)
-        newest = df.select("id", F.struct(*df.columns).alias("row"), seq.alias("seq")) \
-            .groupBy("id").agg(F.max_by("row", "seq").alias("row"))
-        return newest.select("row.*")
+        return reader.parquet(*[glob_literal(p) for p in paths])
 
     def _next_segment(self, name: str, kind: str, tag: str | None) -> str:
         seq = max((s.seq for s in self.segments(name)), default=0) + 1
@@ -159,10 +152,6 @@ class TableStore:
         """Add rows to a table; a stopped append adds nothing. ``tag`` as for ``overwrite``."""
         return self._write(name, df, "append", tag)
 
-    def upsert(self, name: str, df: DataFrame, tag: str | None = None) -> str:
-        """Add rows that replace earlier ones of the same ``id``. ``tag`` as for ``overwrite``."""
-        return self._write(name, df, "upsert", tag)
-
     def compact(self, name: str, files: int | None = None) -> str:
         """Rewrite a table's segments as one base segment, to cut small files."""
         df = self.read(name)

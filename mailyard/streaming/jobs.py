@@ -6,8 +6,7 @@
   batch the running spam ratio (the newest log row's totals plus the batch) is appended to
   ``spam_ratio_log``.
 * ``start_entities``: tagger output is flattened and appended to ``temp_entities``; each
-  message's mention lists are kept in streaming state and the ``entities`` rows of the batch's
-  ids are replaced.
+  message's mentions are kept in streaming state, which ``current_entities`` reads.
 * ``start_language``: newly stored messages get a language row each.
 * ``start_hourly_arrivals``: files and bytes per hour of file time, counting each path
   once and dropping nothing for arriving late; the ``hourly_arrivals`` table is updated
@@ -16,16 +15,15 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from .. import schemas
 from ..functions import hour_of
-from ..operators.entities import flatten_annotations
+from ..operators.entities import ENTITY_TYPES, flatten_annotations
 from ..operators.spam import flags_from_scores
 from ..plans.ingest import ingest_files
 from ..plans.language import languages_of
@@ -94,34 +92,28 @@ def start_spam_flags(spark: SparkSession, landing_dir: str, store: TableStore, c
     return start(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
-ENTITY_LISTS = T.StructType([
-    T.StructField("loc", T.ArrayType(T.StringType())),
-    T.StructField("org", T.ArrayType(T.StringType())),
-    T.StructField("per", T.ArrayType(T.StringType())),
-])
-
-_LIST_OF = {"LOC": 0, "ORG": 1, "PER": 2}
+#: What a stream keeps of each message: its mentions, as three lists of equal length.
+KEPT_MENTIONS = "pos array<int>, entity_type array<string>, chunk array<string>"
 
 
-def _accumulate_mentions(key, batches, state):
-    """Add a message's new mentions to its kept lists and emit its updated row."""
-    lists = [list(x) for x in state.get] if state.exists else [[], [], []]
+def _keep_mentions(key, batches, state):
+    """Add a message's new mentions to those kept; nothing goes on to the sink."""
+    pos, types, chunks = (list(x) for x in state.get) if state.exists else ([], [], [])
     for pdf in batches:
-        for entity_type, chunk in zip(pdf["entity_type"], pdf["finished_ner_chunk"]):
-            slot = _LIST_OF.get(entity_type) if isinstance(entity_type, str) else None
-            if slot is not None and isinstance(chunk, str):
-                lists[slot].append(chunk)
-    state.update(tuple(lists))
-    yield pd.DataFrame({"id": [key[0]], "loc": [lists[0]], "org": [lists[1]], "per": [lists[2]]})
+        pos += pdf["pos"].tolist()
+        types += [t if isinstance(t, str) else None for t in pdf["entity_type"]]
+        chunks += [c if isinstance(c, str) else None for c in pdf["finished_ner_chunk"]]
+    state.update((pos, types, chunks))
+    yield from ()
 
 
 def start_entities(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str,
                    files_per_batch: int | None = None, available_now: bool = False):
-    """Keep the entities rows current as tagger output lands; returns two streaming queries.
+    """Follow tagger output as it lands; returns two streaming queries.
 
     One appends each batch's mentions to ``temp_entities``. The other keeps every message's
-    mention lists in streaming state (on disk, keyed by id) and upserts only the ``entities``
-    rows of the ids in the batch. Work per batch follows the batch, not the table.
+    mentions in streaming state (on disk, keyed by id), from which ``current_entities`` reads the
+    entities as of the last finished batch. Work per batch follows the batch, not the table.
     """
     use_disk_state(spark)
     stream = landing_stream(spark, landing_dir, schemas.NER_OUTPUT, files_per_batch)
@@ -130,18 +122,33 @@ def start_entities(spark: SparkSession, landing_dir: str, store: TableStore, che
     def stage(batch: DataFrame, batch_id: int) -> None:
         store.append("temp_entities", batch, batch_tag(f"{checkpoint}/mentions", batch_id, 0))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        store.upsert("entities", batch, batch_tag(f"{checkpoint}/entities", batch_id, 0))
-
-    rows = mentions.groupBy("id").applyInPandasWithState(
-        _accumulate_mentions, schemas.ENTITIES, ENTITY_LISTS, "update", GroupStateTimeout.NoTimeout,
+    kept = mentions.groupBy("id").applyInPandasWithState(
+        _keep_mentions, "id long", KEPT_MENTIONS, "update", GroupStateTimeout.NoTimeout,
     )
     return [
         start(mentions.writeStream.foreachBatch(stage), f"{checkpoint}/mentions", available_now),
-        start(rows.writeStream.outputMode("update").foreachBatch(publish), f"{checkpoint}/entities", available_now),
+        start(kept.writeStream.outputMode("update").format("noop"), f"{checkpoint}/entities", available_now),
     ]
 
 
+def current_entities(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The ``entities`` rows of all tagger output that the streams of ``start_entities`` have finished.
+
+    Spark's own state reader gives one row per message, so nothing is shuffled or merged. It can
+    run beside the streams.
+    """
+    kept = F.col("value.groupState")
+    mentions = F.arrays_zip(kept["pos"].alias("pos"), kept["chunk"].alias("chunk"), kept["entity_type"].alias("entity_type"))
+
+    def chunks_of(label: str) -> Column:
+        named = F.filter("mentions", lambda m: (m["entity_type"] == label) & m["chunk"].isNotNull())
+        return F.transform(F.array_sort(named), lambda m: m["chunk"])
+
+    state = spark.read.format("statestore").load(f"{checkpoint}/entities")
+    return state.select(F.col("key.id").alias("id"), mentions.alias("mentions")).select(
+        "id", *[chunks_of(label).alias(column) for label, column in ENTITY_TYPES])
+
+
 def start_language(spark: SparkSession, landing_dir: str, model: PipelineModel, store: TableStore,
                    checkpoint: str, files_per_batch: int | None = None, available_now: bool = False):
     """Detect the language of stored messages as they land; one row per id.

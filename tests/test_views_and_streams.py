@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from mailyard import schemas
-from mailyard.operators.entities import flatten_annotations
+from mailyard.operators.entities import flatten_annotations, pivot_mentions
 from mailyard.plans import database, views
 from mailyard.plans.entities import entities_from_tagger_output
 from mailyard.plans.spam import spam_flags_from_scores
@@ -52,21 +52,28 @@ def test_spam_stream_restarts_without_loss_or_repeats(spark, odd):
     assert last.flagged == flagged and abs(last.ratio - flagged / len(expected)) < 1e-12
 
 
-def test_entity_stream_upserts_to_the_batch_result(spark, odd):
-    landing = _land(spark, conform(read_table(spark, odd, "ner_output"), schemas.NER_OUTPUT), 3)
+def test_entity_stream_holds_the_batch_result(spark, odd):
+    tagged = conform(read_table(spark, odd, "ner_output"), schemas.NER_OUTPUT)
+    landing, checkpoint = _land(spark, tagged, 3), fresh_folder(spark, "checkpoint-test")
     store = TableStore(spark, fresh_folder(spark, "store-test"))
-    for query in jobs.start_entities(spark, landing, store, fresh_folder(spark, "checkpoint-test"), 1, True):
-        query.awaitTermination()
-
-    def norm(df):
-        return sorted(repr((r.id, sorted(r.loc), sorted(r.org), sorted(r.per))) for r in df.collect())
-
-    expected = norm(entities_from_tagger_output(spark, odd))
-    assert norm(store.read("entities")) == expected
-    staged = sorted(map(repr, store.read("temp_entities").collect()))
-    assert staged == sorted(map(repr, flatten_annotations(read_table(spark, odd, "ner_output")).collect()))
-    store.compact("entities")
-    assert norm(store.read("entities")) == expected
+
+    def run():
+        for query in jobs.start_entities(spark, landing, store, checkpoint, 1, True):
+            query.awaitTermination()
+
+    def rows(df):
+        return sorted(repr(tuple(r)) for r in df.collect())
+
+    run()
+    assert rows(jobs.current_entities(spark, checkpoint)) == rows(entities_from_tagger_output(spark, odd))
+    assert rows(store.read("temp_entities")) == rows(flatten_annotations(tagged))
+    # More mentions of a message that is known already, made up for the test, after a restart.
+    known = tagged.where("id is not null").first().id
+    more = spark.createDataFrame([(known, ["Zed", None], [("entity", "PER"), ("entity", "LOC")])], schemas.NER_OUTPUT)
+    more.write.mode("append").parquet(landing)
+    run()
+    expected = pivot_mentions(flatten_annotations(tagged.union(more)))
+    assert rows(jobs.current_entities(spark, checkpoint)) == rows(expected)
 
 
 def test_database_round_trip_is_exact(spark, odd):
