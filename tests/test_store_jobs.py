@@ -192,3 +192,41 @@ def test_new_mail_is_analysed_once_and_stopped_runs_are_completed(spark, small,
     before = {t: store.read(t).count() for t in ("emails", "language", "is_spam", "entities")}
     assert run().count() == 0 and before == {t: store.read(t).count() for t in before}
     assert before["language"] == before["is_spam"] == stored
+
+
+def test_appends_keep_one_copy_of_rows_sent_twice(spark):
+    from mailyard.sources import jdbc
+
+    url = database.embedded_database_url()
+    rows = spark.createDataFrame([(1, "x"), (1, "x"), (None, None)], "id long, word string")
+    write_table(rows.limit(0), url, "words", DERBY)
+    jdbc.append_once(rows, url, "words", DERBY)
+    back = spark.read.format("jdbc").options(url=url, dbtable="words", **DERBY)
+    assert sorted(map(repr, back.load().collect())) == sorted(map(repr, rows.collect()))
+    # A task that ran again has sent rows 0 and 1 twice; made up for the test.
+    staging = rows.sparkSession.createDataFrame([(5, "a", 0), (5, "a", 1), (5, "a", 0), (5, "a", 1)], "id long, word string, row_number long")
+    write_table(staging.limit(0), url, "staging", DERBY)
+    jdbc.run_statements(spark, url, ['ALTER TABLE staging ADD COLUMN "copy_number" BIGINT GENERATED ALWAYS AS IDENTITY'], DERBY)
+    write_table(staging, url, "staging", DERBY, append=True)
+    jdbc.run_statements(spark, url, [jdbc._move_statement("staging", "words", ["id", "word"])], DERBY)
+    assert back.load().where("id = 5").count() == 2
+    with pytest.raises(Exception, match="NO_SUCH_TABLE"):
+        jdbc.run_statements(spark, url, ['DELETE FROM words', "DELETE FROM NO_SUCH_TABLE"], DERBY)
+    assert back.load().count() == 5
+
+
+def test_database_ranges_hold_equal_shares_despite_gaps(spark):
+    from pyspark.sql import functions as F
+
+    from mailyard.sources.jdbc import read_table_in_ranges
+
+    url = database.embedded_database_url()
+    ids = [*range(90), 10**6, *range(10**12, 10**12 + 9), None, None]
+    numbers = spark.createDataFrame([(i,) for i in ids], "id long")
+    write_table(numbers, url, "numbers", DERBY)
+    back = read_table_in_ranges(spark, url, "numbers", numbers.schema, "id", 5, DERBY)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, numbers.collect()))
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 5 and max(sizes) <= 2 * len(ids) / 5
+    write_table(numbers.limit(0), url, "nothing", DERBY)
+    assert read_table_in_ranges(spark, url, "nothing", numbers.schema, "id", 5, DERBY).count() == 0
