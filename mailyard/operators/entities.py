@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import staged
+
 # Entity types the store keeps, as (tagger label, entities column).
 ENTITY_TYPES = [("LOC", "loc"), ("ORG", "org"), ("PER", "per")]
 KEPT_TYPES = [t for t, _ in ENTITY_TYPES]
@@ -82,22 +84,20 @@ def top_chunks(mentions: DataFrame, k: int = 20) -> DataFrame:
 def person_org_pairs(mentions: DataFrame, min_messages: int = 2) -> DataFrame:
     """(person, organisation) pairs named together in at least ``min_messages`` messages.
 
-    A name seen in fewer messages cannot be in such a pair, so rare names are pruned before
-    the join on id that forms pairs; adaptive execution splits a message with many names.
+    The distinct names of each message are written once, and the mentions are not read again. A
+    name seen in fewer messages cannot be in such a pair, so rare names are pruned before the join
+    on id that forms pairs; adaptive execution splits a message with many names.
     """
-    def distinct_names(label: str, col: str) -> DataFrame:
-        names = (
-            mentions.filter(F.col("entity_type") == label)
-            .select("id", F.col("finished_ner_chunk").alias(col))
-            .distinct()
-        )
-        frequent = names.groupBy(col).count().filter(F.col("count") >= min_messages).select(col)
-        return names.join(frequent, col, "left_semi")
+    names = staged(mentions.filter(F.col("entity_type").isin("PER", "ORG"))
+                   .select("id", "entity_type", F.col("finished_ner_chunk").alias("name")).distinct(), "message-names")
+    frequent = names.groupBy("entity_type", "name").count().filter(F.col("count") >= min_messages).drop("count")
+    paired = staged(names.join(frequent, ["entity_type", "name"], "left_semi"), "frequent-names")
+
+    def named(label: str, column: str) -> DataFrame:
+        return paired.filter(F.col("entity_type") == label).select("id", F.col("name").alias(column))
 
-    people = distinct_names("PER", "person")
-    orgs = distinct_names("ORG", "organisation")
     return (
-        people.join(orgs, "id")
+        named("PER", "person").join(named("ORG", "organisation"), "id")
         .groupBy("person", "organisation")
         .agg(F.count(F.lit(1)).alias("messages"))
         .filter(F.col("messages") >= min_messages)
