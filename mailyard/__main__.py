@@ -1,6 +1,6 @@
 """Command line: ``python -m mailyard <job> [options]``.
 
-Jobs: ingest, new-mail, language, train-language, entities, spam, database, repair, compact, stream. Under spark-submit, ship the package with
+Jobs: ingest, new-mail, language, train-language, entities, spam, database, repair, compact, publish, stream. Under spark-submit, ship the package with
 ``--py-files`` and run this file.
 """
 
@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import sys
 
-from mailyard.plans import database, entities, ingest, language, maintenance, new_mail, repair, spam
+from mailyard.plans import database, entities, ingest, language, maintenance, new_mail, repair, spam, tables
 from mailyard.streaming import cli as streaming_cli
 
 JOBS = {"ingest": ingest.main, "new-mail": new_mail.main, "language": language.main,
         "train-language": language.train_main, "repair": repair.main, "entities": entities.main, "spam": spam.main,
-        "database": database.main, "compact": maintenance.main, "stream": streaming_cli.main}
+        "database": database.main, "compact": maintenance.main, "publish": tables.main, "stream": streaming_cli.main}
 
 
 def main(argv: list[str] | None = None) -> None:
