@@ -21,7 +21,6 @@ out, so the components are those of the full join.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import combinations
 from math import comb
 
@@ -69,11 +68,19 @@ class Threshold:
     def subsets(self, a: int) -> int:
         return sum(comb(a, self.shared(a, b)) for b in self.partners(a))
 
-    def possible(self, n: Column, m: Column, met: Column) -> Column:
-        """Whether sets of n and m can be similar if they meet in ``met`` lists."""
-        rest = lambda x: F.ceil(x * self.part / self.whole) - 1
+    def shared_by(self, n: Column, m: Column) -> Column:
+        """``shared`` for columns."""
+        return F.ceil((n + m) * self.part / (self.part + self.whole))
+
+    def early(self, n: Column, at: Column, m: Column, other_at: Column) -> Column:
+        """Whether a common n-gram, at these places of sets of n and m, is one that these must meet in first."""
+        shared = self.shared_by(n, m)
         return ((n * self.part <= m * self.whole) & (m * self.part <= n * self.whole)
-                & ((met + F.greatest(rest(n), rest(m))) * (self.part + self.whole) >= (n + m) * self.part))
+                & (at <= n - shared) & (other_at <= m - shared))
+
+    def possible(self, n: Column, at: Column, m: Column, other_at: Column, met: Column) -> Column:
+        """Whether sets can be similar that meet in ``met`` lists, the last one at these places."""
+        return met + F.least(n - at, m - other_at) - 1 >= self.shared_by(n, m)
 
 
 def _subset_keys(members: np.ndarray, limit: Threshold) -> tuple[list[int], list[int]]:
@@ -181,15 +188,32 @@ def _verified(pairs: DataFrame, signed: DataFrame, documents: DataFrame, size: i
 
 
 def _mixed_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
-    """The lists whose members are in several components, with each member's and the largest one."""
+    """The lists whose members are in several components, with each member's and the largest one.
+
+    Of equally large ones, the one that lists the n-gram first counts: it has few rare n-grams, so it
+    is close to what the others have in common.
+    """
     placed = staged(lists.join(groups, F.col("set_key") == F.col("node"), "left")
-                    .select("gram", "set_key", "n", F.coalesce("component", "set_key").alias("part")), "placed-lists")
-    majority = (placed.groupBy("gram", "part").agg(F.count("*").alias("members")).groupBy("gram")
-                .agg(F.max_by("part", F.struct("members", "part")).alias("most"), F.count("*").alias("parts"))
+                    .select("gram", "at", "set_key", "n", F.coalesce("component", "set_key").alias("part")), "placed-lists")
+    majority = (placed.groupBy("gram", "part").agg(F.count("*").alias("members"), F.min("at").alias("first")).groupBy("gram")
+                .agg(F.max_by("part", F.struct("members", -F.col("first"), "part")).alias("most"), F.count("*").alias("parts"))
                 .where("parts > 1").select("gram", "most"))
     return staged(placed.join(majority, "gram"), "mixed-lists")
 
 
+def _met(pairs: DataFrame, limit: Threshold) -> DataFrame:
+    """The pairs (a, b) that can be similar, from one row for each list in which a and b meet."""
+    places = [F.col(c) for c in ("n", "at", "m", "other_at")]
+    return (pairs.where(limit.early(*places)).groupBy("a", "b", "n", "m")
+            .agg(F.max("at").alias("at"), F.max("other_at").alias("other_at"), F.count("*").alias("met"))
+            .where(limit.possible(*places, F.col("met"))).select("a", "b"))
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after more links, starting from those found so far."""
+    return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+
 def similar_documents(documents: DataFrame, size: int, part: int, whole: int) -> DataFrame:
     """Group documents by links of Jaccard similarity >= ``part / whole`` over ``size``-word n-grams.
 
@@ -200,31 +224,29 @@ def similar_documents(documents: DataFrame, size: int, part: int, whole: int) ->
     """
     limit = Threshold(part, whole)
     signed = _signed(documents, size, limit)
-    entries = signed.select(F.explode("listed").alias("gram"), "set_key", "n")
+    entries = signed.select(F.posexplode("listed").alias("at", "gram"), "set_key", "n")
     met = entries.groupBy("gram").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last")).where("first != last")
     lists = staged(entries.join(met.select("gram"), "gram").distinct(), "inverted-lists")
 
-    sizes = staged(lists.select(F.col("set_key").alias("hub"), F.col("n").alias("m")).distinct(), "set-sizes")
-    links = staged(_small_links(signed), "small-links")
+    groups = components(_small_links(signed))
     for again in range(ROUNDS):
-        mixed = _mixed_lists(lists, components(links))
-        hubs = mixed.where("part = most").groupBy("gram").agg(
-            F.min_by("set_key", F.xxhash64("set_key", F.lit(again))).alias("hub"))
-        stars = (mixed.join(hubs, "gram").where("part != most")
-                 .groupBy(F.col("set_key").alias("a"), "hub", "n").agg(F.count("*").alias("met")).join(sizes, "hub")
-                 .where(limit.possible(F.col("n"), F.col("m"), F.col("met"))).select("a", F.col("hub").alias("b")))
-        links = staged(links.union(_verified(stars, signed, documents, size, limit)), "links-so-far")
-    mixed = _mixed_lists(lists, components(links))
-    others = mixed.select("gram", "most", *(F.col(c).alias(f"other_{c}") for c in ("set_key", "n", "part")))
-    crossing = (
-        mixed.where("part != most").drop("most").join(others, "gram")
-        .where("part != other_part and (other_part = most or set_key < other_set_key)")
-        .where((F.col("n") * part <= F.col("other_n") * whole) & (F.col("other_n") * part <= F.col("n") * whole))
-        .groupBy(F.least("set_key", "other_set_key").alias("a"), F.greatest("set_key", "other_set_key").alias("b"))
-        .agg(F.count("*").alias("met"), F.min(F.least("n", "other_n")).alias("n"), F.max(F.greatest("n", "other_n")).alias("m"))
-        .where(limit.possible(F.col("n"), F.col("m"), F.col("met"))).select("a", "b")
-    )
-    groups = components(links.union(_verified(crossing, signed, documents, size, limit)))
+        mixed = _mixed_lists(lists, groups)
+        chosen = F.struct(F.lit(0) if again else F.col("at"), F.xxhash64("set_key", F.lit(again)))
+        hubs = mixed.where("part = most").groupBy("gram").agg(F.min_by(F.struct("set_key", "n", "at"), chosen).alias("hub"))
+        stars = mixed.where("part != most").join(hubs, "gram").select(
+            F.col("set_key").alias("a"), "n", "at", F.col("hub.set_key").alias("b"), F.col("hub.n").alias("m"), F.col("hub.at").alias("other_at"))
+        groups = _joined(groups, _verified(_met(stars, limit), signed, documents, size, limit))
+    mixed = _mixed_lists(lists, groups)
+    others = mixed.select("gram", F.col("set_key").alias("b"), F.col("n").alias("m"), F.col("at").alias("other_at"), F.col("part").alias("other_part"))
+    # Each pair comes once: from the member outside the largest component, or from the smaller of two such.
+    crossing = mixed.where("part != most").withColumnRenamed("set_key", "a").join(others, "gram").where(
+        (F.col("part") != F.col("other_part")) & ((F.col("other_part") == F.col("most")) | (F.col("a") < F.col("b")))
+        & limit.early(F.col("n"), F.col("at"), F.col("m"), F.col("other_at")))
+    pairs = crossing.select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), *(
+            F.when(F.col("a") < F.col("b"), F.col(x)).otherwise(F.col(y)).alias(x)
+            for x, y in (("n", "m"), ("m", "n"), ("at", "other_at"), ("other_at", "at"))))
+    groups = _joined(groups, _verified(_met(pairs, limit), signed, documents, size, limit))
     members = staged(signed.select("doc_id", "n", "set_key").join(groups, F.col("set_key") == F.col("node"), "left")
                      .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "set_key").alias("part")), "members")
     first = members.where("n_shingles > 0").groupBy("part").agg(F.min("doc_id").alias("first"))
