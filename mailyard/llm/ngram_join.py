@@ -75,8 +75,11 @@ class Threshold:
     def early(self, n: Column, at: Column, m: Column, other_at: Column) -> Column:
         """Whether a common n-gram, at these places of sets of n and m, is one that these must meet in first."""
         shared = self.shared_by(n, m)
-        return ((n * self.part <= m * self.whole) & (m * self.part <= n * self.whole)
-                & (at <= n - shared) & (other_at <= m - shared))
+        return (at <= n - shared) & (other_at <= m - shared)
+
+    def alike(self, n: Column, m: Column) -> Column:
+        """Whether sets of n and m are close enough in size."""
+        return (n * self.part <= m * self.whole) & (m * self.part <= n * self.whole)
 
     def possible(self, n: Column, at: Column, m: Column, other_at: Column, met: Column) -> Column:
         """Whether sets can be similar that meet in ``met`` lists, the last one at these places."""
@@ -204,9 +207,10 @@ def _mixed_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
 def _met(pairs: DataFrame, limit: Threshold) -> DataFrame:
     """The pairs (a, b) that can be similar, from one row for each list in which a and b meet."""
     places = [F.col(c) for c in ("n", "at", "m", "other_at")]
-    return (pairs.where(limit.early(*places)).groupBy("a", "b", "n", "m")
-            .agg(F.max("at").alias("at"), F.max("other_at").alias("other_at"), F.count("*").alias("met"))
-            .where(limit.possible(*places, F.col("met"))).select("a", "b"))
+    return (pairs.where(limit.alike(F.col("n"), F.col("m"))).groupBy("a", "b", "n", "m")
+            .agg(F.max(limit.early(*places)).alias("early"), F.max("at").alias("at"), F.max("other_at").alias("other_at"),
+                 F.count("*").alias("met"))
+            .where(F.col("early") & limit.possible(*places, F.col("met"))).select("a", "b"))
 
 
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -241,7 +245,7 @@ def similar_documents(documents: DataFrame, size: int, part: int, whole: int) ->
     # Each pair comes once: from the member outside the largest component, or from the smaller of two such.
     crossing = mixed.where("part != most").withColumnRenamed("set_key", "a").join(others, "gram").where(
         (F.col("part") != F.col("other_part")) & ((F.col("other_part") == F.col("most")) | (F.col("a") < F.col("b")))
-        & limit.early(F.col("n"), F.col("at"), F.col("m"), F.col("other_at")))
+        & limit.alike(F.col("n"), F.col("m")))
     pairs = crossing.select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), *(
             F.when(F.col("a") < F.col("b"), F.col(x)).otherwise(F.col(y)).alias(x)
