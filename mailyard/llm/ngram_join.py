@@ -191,15 +191,11 @@ def _verified(pairs: DataFrame, signed: DataFrame, documents: DataFrame, size: i
 
 
 def _mixed_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
-    """The lists whose members are in several components, with each member's and the largest one.
-
-    Of equally large ones, the one that lists the n-gram first counts: it has few rare n-grams, so it
-    is close to what the others have in common.
-    """
+    """The lists whose members are in several components, with each member's and the largest one."""
     placed = staged(lists.join(groups, F.col("set_key") == F.col("node"), "left")
                     .select("gram", "at", "set_key", "n", F.coalesce("component", "set_key").alias("part")), "placed-lists")
-    majority = (placed.groupBy("gram", "part").agg(F.count("*").alias("members"), F.min("at").alias("first")).groupBy("gram")
-                .agg(F.max_by("part", F.struct("members", -F.col("first"), "part")).alias("most"), F.count("*").alias("parts"))
+    majority = (placed.groupBy("gram", "part").agg(F.count("*").alias("members")).groupBy("gram")
+                .agg(F.max_by("part", F.struct("members", "part")).alias("most"), F.count("*").alias("parts"))
                 .where("parts > 1").select("gram", "most"))
     return staged(placed.join(majority, "gram"), "mixed-lists")
 
@@ -235,8 +231,9 @@ def similar_documents(documents: DataFrame, size: int, part: int, whole: int) ->
     groups = components(_small_links(signed))
     for again in range(ROUNDS):
         mixed = _mixed_lists(lists, groups)
-        chosen = F.struct(F.lit(0) if again else F.col("at"), F.xxhash64("set_key", F.lit(again)))
-        hubs = mixed.where("part = most").groupBy("gram").agg(F.min_by(F.struct("set_key", "n", "at"), chosen).alias("hub"))
+        # Lists of one group mostly choose the same member, so few pairs are compared.
+        hubs = mixed.where("part = most").groupBy("gram").agg(
+            F.min_by(F.struct("set_key", "n", "at"), F.xxhash64("set_key", F.lit(again))).alias("hub"))
         stars = mixed.where("part != most").join(hubs, "gram").select(
             F.col("set_key").alias("a"), "n", "at", F.col("hub.set_key").alias("b"), F.col("hub.n").alias("m"), F.col("hub.at").alias("other_at"))
         groups = _joined(groups, _verified(_met(stars, limit), signed, documents, size, limit))
