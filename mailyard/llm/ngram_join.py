@@ -82,8 +82,13 @@ class Threshold:
         return (n * self.part <= m * self.whole) & (m * self.part <= n * self.whole)
 
     def possible(self, n: Column, at: Column, m: Column, other_at: Column, met: Column) -> Column:
-        """Whether sets can be similar that meet in ``met`` lists, the last one at these places."""
-        return met + F.least(n - at, m - other_at) - 1 >= self.shared_by(n, m)
+        """Whether sets can be similar that meet in ``met`` lists, the last one at these places.
+
+        What else they share comes after these places, and is not listed for one of them.
+        """
+        unlisted = lambda x: F.ceil(x * self.part / self.whole) - 1
+        rest = F.least(n - at - 1, m - other_at - 1, F.greatest(unlisted(n), unlisted(m)))
+        return met + rest >= self.shared_by(n, m)
 
 
 def _subset_keys(members: np.ndarray, limit: Threshold) -> tuple[list[int], list[int]]:
