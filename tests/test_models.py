@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
 from mailyard.operators.classify import fit_spam_model, predict_labels, save_model, train_test_split
-from mailyard.operators.language import detect_language, fit_language_model
+from mailyard.operators.language import count_trigrams, detect_language, fit_language_model
 from mailyard.operators.spam import flags_from_scores, recall_by_label, spam_ratio
 from mailyard.plans import spam
 from mailyard.session import fresh_folder
@@ -82,3 +83,24 @@ def test_language_detector_held_out_accuracy(spark, data_root):
     assert acc >= 0.95
     blank = spark.createDataFrame([(None,), ("",), ("   ",), ("123 456",)], "text string")
     assert [r.language for r in detect_language(model, blank).collect()] == ["und"] * 4
+
+
+def test_trigrams_are_counted_per_language(spark):
+    texts = spark.createDataFrame([("de", " aaaa "), ("de", " a😀 "), ("en", " aa ")], "lang string, text string")
+    got = {(r.lang, r.gram): r["count"] for r in count_trigrams(texts.repartition(2)).collect()}
+    assert got == {("de", None): 2, ("de", "  a a"): 1, ("de", "a a a"): 2, ("de", "a a  "): 1, ("de", "  a 😀"): 1,
+                   ("de", "a 😀  "): 1, ("en", None): 1, ("en", "  a a"): 1, ("en", "a a  "): 1}
+
+
+def test_language_model_from_counts_equals_one_fitted_text_by_text(spark):
+    rows = [("Der Hund läuft", "de"), ("Die Katze 😀 schläft", "de"), ("the dog runs", "en"), ("été", "fr"), (None, "fr"), ("x", None)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = fit_language_model(docs)
+    assert model.stages[0].labels == ["de", "en", "fr"]
+    # Each text as written and as stored, lower-cased between spaces.
+    forms = [(" der hund läuft ", 0.0), (" der hund l uft ", 0.0), (" die katze schläft ", 0.0), (" die katze schl ft ", 0.0),
+             (" the dog runs ", 1.0), (" the dog runs ", 1.0), (" été ", 2.0), ("  t  ", 2.0)]
+    texts = spark.createDataFrame(forms, "_lang_text string, label double")
+    plain = Pipeline(stages=[*model.stages[1:4], NaiveBayes(featuresCol="_lang_features", smoothing=0.1)]).fit(texts).stages[-1]
+    assert plain.pi == model.stages[-1].pi
+    assert plain.theta == model.stages[-1].theta
