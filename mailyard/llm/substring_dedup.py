@@ -15,6 +15,10 @@ That smallest document may hold only a part of what two later ones share. So win
 no passage explains are tied once more, now to the smallest document that has the same shingles in
 one of five long stretches around the centre: whatever passage of the least length holds the
 centre also holds one of the stretches.
+
+A stretch may still be owned by a document that ends with it. So at last every run of the least
+length that no passage covers is looked up whole: if an earlier document has the same words, they
+are reported as a passage. Equal passages are thus always found, similar ones with a probability.
 """
 
 from __future__ import annotations
@@ -23,11 +27,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailyard.llm.staging import sized, small_batches
-from mailyard.llm.word_hashes import hash_words, mix, shingle_hashes
+from mailyard.llm.word_hashes import hash_spans, hash_words, mix, shingle_hashes
 from mailyard.session import staged
 
 SHINGLE, HASHES, AGREEING = 5, 4, 2
@@ -134,10 +139,11 @@ def _windows(documents: DataFrame, least: int) -> DataFrame:
                 text = np.searchsorted(offsets, centre, "right") - 1
                 # The lowest bits tell the hash functions apart.
                 key = (hashes[centre] & ~np.uint64(7)) | np.uint64(k)
+                # No passage of the least length reaches further from the centre.
+                before, after = (np.minimum(x, least - 1).astype(np.int32) for x in (centre - left, right - centre))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(pa.array(text)), pa.array(key.view(np.int64)),
-                     pa.array((centre - offsets[text]).astype(np.int32)), pa.array((centre - left).astype(np.int32)),
-                     pa.array((right - centre).astype(np.int32)),
+                     pa.array((centre - offsets[text]).astype(np.int32)), pa.array(before), pa.array(after),
                      pa.array(stretches_around(stretches, centre, least).view(np.int64))],
                     names=["doc_id", "min_hash", "centre", "left", "right", "around"])
 
@@ -239,6 +245,72 @@ def _compared(documents: DataFrame, ties: DataFrame, least: int, similarity: flo
     return both.select("doc_id", "source", "text", "source_text").mapInArrow(compare, PASSAGE)
 
 
+def _spans(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row of each span in a batch, and its first and last place."""
+    row = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["spans"]).to_numpy())
+    return row, *(batch["spans"].flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
+
+
+def _common_spans(shared: DataFrame, least: int) -> DataFrame:
+    """Where a document's runs of ``least`` shingles begin that lie in a shared window of every hash function."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, low, high = _spans(batch)
+            row, place, step = np.tile(row, 2), np.concatenate([low, high + 1]), np.repeat([1, -1], len(low))
+            order = np.lexsort((place, row))
+            row, place, held = row[order], place[order], np.cumsum(step[order])
+            last = np.append((np.diff(row) != 0) | (np.diff(place) != 0), True)[:len(row)]
+            row, place, inside = row[last], place[last], held[last] >= HASHES
+            edge = np.diff(inside.astype(np.int8), prepend=0)
+            spans = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (place[edge > 0], place[edge < 0] - 1)], ["low", "high"])
+            at = np.searchsorted(row[edge > 0], np.arange(len(batch) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(pa.array(at), spans)], names=["doc_id", "spans"])
+
+    span = F.struct((F.col("centre") - F.col("left")).alias("low"), (F.col("centre") + F.col("right") - least + 1).alias("high"))
+    grouped = shared.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+    return grouped.mapInArrow(merge, "doc_id long, spans array<struct<low: int, high: int>>").where(F.size("spans") > 0)
+
+
+def _runs(documents: DataFrame, shared: DataFrame, least: int) -> DataFrame:
+    """doc_id, place and hash of each run of ``least`` shingles that another document may have as well.
+
+    Equal runs have equal min-hashes under every hash function, which rules out most others.
+    """
+    spans = staged(_common_spans(shared, least), "common-spans")
+    texts = documents.select("doc_id", "text").join(sized(spans), "doc_id").dropDuplicates(["doc_id"])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            shingles, offsets = shingle_hashes(hash_words(batch["text"]), SHINGLE)
+            text, low, high = _spans(batch)
+            count = np.maximum(0, np.minimum(high, np.diff(offsets)[text] - least) - low + 1)
+            text, place = np.repeat(text, count), np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+            start = offsets[text] + place
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(text)), pa.array(place.astype(np.int32)),
+                 pa.array(hash_spans(shingles, start, start + least).view(np.int64))], names=["doc_id", "place", "run"])
+
+    return staged(texts.mapInArrow(find, "doc_id long, place int, run long"), "runs")
+
+
+def _equal_passages(documents: DataFrame, shared: DataFrame, found: DataFrame, least: int) -> DataFrame:
+    """The passages that an earlier document has word for word and that ``found`` does not cover."""
+    known = found.select(F.col("doc_id").alias("of"), F.col("start_word").alias("from"), (F.col("end_word") - SHINGLE - least + 1).alias("to"))
+    runs = _runs(documents, shared, least)
+    firsts = (runs.groupBy("run").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
+              .where("first.doc_id != last").select("run", "first"))
+    equal = (runs.join(firsts, "run").where("doc_id != first.doc_id").join(known, (F.col("doc_id") == F.col("of")) & F.col("place").between(F.col("from"), F.col("to")), "left_anti")
+             .select("doc_id", F.col("first.doc_id").alias("source"), "place", F.col("first.place").alias("there")))
+    along = Window.partitionBy("doc_id", "source").orderBy("place")
+    apart = (F.col("place") - F.lag("place").over(along) > 1) | (F.abs(F.col("there") - F.lag("there").over(along)) > FAR)
+    return (equal.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("part", F.sum("apart").over(along))
+            .groupBy("doc_id", "source", "part").agg(*(f(c).cast("long").alias(f"{name}_{c}") for c in ("place", "there") for name, f in (("low", F.min), ("high", F.max))))
+            .select("doc_id", F.col("low_place").alias("start_word"), (F.col("high_place") + least + SHINGLE - 1).alias("end_word"),
+                    F.col("source").alias("source_doc_id"), F.col("low_there").alias("source_start_word"),
+                    (F.col("high_there") + least + SHINGLE - 1).alias("source_end_word"), F.lit(1.0).alias("similarity")))
+
+
 def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Passages of at least ``least_words`` words that a document shares with one of a smaller doc_id.
 
@@ -267,7 +339,8 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: f
         F.min("doc_id").alias("source"))
     again = (_stretches(unexplained).join(owners, STRETCH).where("doc_id != source").groupBy("doc_id", "source").agg(F.count("*").alias("agreeing"))
              .join(tied.where(F.col("agreeing") >= AGREEING).select("doc_id", "source"), ["doc_id", "source"], "left_anti"))
-    found = found.union(_compared(documents, again, least, similarity))
+    found = found.union(staged(_compared(documents, again, least, similarity), "further-passages"))
+    found = found.union(_equal_passages(documents, shared, found, least))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):

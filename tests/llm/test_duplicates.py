@@ -104,6 +104,30 @@ def test_passages_whose_parts_stand_in_older_documents(spark, shared, parts):
     assert len(found & pairs) >= 190 and found <= pairs
 
 
+def test_every_passage_repeated_word_for_word_is_covered(spark):
+    texts = []
+    for i in range(40):
+        passage = prose(50, 60_000 + i).split()
+        # Older documents hold all of the passage but its first or last word.
+        texts += [f"{prose(70, 70_000 + 2 * i + k)} {' '.join(part)} {prose(70, 80_000 + 2 * i + k)}" for k, part in enumerate((passage[1:], passage[:-1]))]
+        texts += [f"{prose(60 + i, 90_000 + 2 * i + k)} {' '.join(passage)} {prose(60, 100_000 + 2 * i + k)}" for k in (0, 1)]
+    longer = prose(120, 5).split()
+    texts += [f"{prose(80, 110_000 + k)} {' '.join(longer[:end])} {prose(80, 120_000 + k)}" for k, end in enumerate((60, 120, 120))]
+    texts += [f"{prose(60, 130_000 + k)} {'again ' * 70}{prose(60, 140_000 + k)}" for k in (0, 1)]
+    covered, seen = {}, {}
+    for r in repeated_passages(table(spark, texts)).collect():
+        assert r["source_doc_id"] < r["doc_id"]
+        covered.setdefault(r["doc_id"], []).append((r["start_word"], r["end_word"]))
+    repeats = 0
+    for i, text in enumerate(texts):
+        words = text.lower().split()
+        for at in range(len(words) - 49):
+            if seen.setdefault(tuple(words[at:at + 50]), i) != i:
+                repeats += 1
+                assert any(first <= at and at + 50 <= end for first, end in covered.get(i, [])), (i, at)
+    assert repeats > 100
+
+
 def test_each_passage_around_a_centre_holds_a_stretch():
     rng = np.random.default_rng(2)
     for least in (5, 16, 46, 47):
