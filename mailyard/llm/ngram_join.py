@@ -16,6 +16,10 @@ Equal sets count as one. A list is first compared with one of its members only,
 over; a group of thousands of near copies becomes one component this way, and afterwards
 only members of different components are compared with each other. No pair of different components is left
 out, so the components are those of the full join.
+
+Near copies just below the threshold meet in many lists. A sketch of each set, one bit for the parity
+of the n-grams that fall on it, tells most of them apart where they meet: two sets differ in at
+least as many n-grams as their sketches in bits.
 """
 
 from __future__ import annotations
@@ -34,7 +38,9 @@ from mailyard.llm.word_hashes import distinct_sets, hash_words, mix, shingle_has
 from mailyard.operators.graph import components
 from mailyard.session import staged
 
-SIGNED = "doc_id long, n long, set_key long, listed array<long>, subsets array<long>, sides array<int>"
+SIGNED = "doc_id long, n long, set_key long, listed array<long>, subsets array<long>, sides array<int>, sketch array<long>"
+#: 64-bit numbers in a sketch, a power of two.
+SKETCH = 16
 #: Frequent n-grams that are moved to the end of the common order, at most.
 FREQUENT = 1 << 17
 #: N-grams that a task counts at a time.
@@ -81,6 +87,11 @@ class Threshold:
         """Whether sets of n and m are close enough in size."""
         return (n * self.part <= m * self.whole) & (m * self.part <= n * self.whole)
 
+    def close(self, n: Column, sketch: Column, m: Column, other_sketch: Column) -> Column:
+        """Whether the sketches of sets of n and m differ in no more bits than similar sets can in n-grams."""
+        differing = sum((F.bit_count(sketch[i].bitwiseXOR(other_sketch[i])) for i in range(SKETCH)), F.lit(0))
+        return differing <= n + m - 2 * self.shared_by(n, m)
+
     def possible(self, n: Column, at: Column, m: Column, other_at: Column, met: Column) -> Column:
         """Whether sets can be similar that meet in ``met`` lists, the last one at these places.
 
@@ -106,6 +117,13 @@ def _subset_keys(members: np.ndarray, limit: Threshold) -> tuple[list[int], list
     return keys, sides
 
 
+def set_sketch(members: np.ndarray) -> np.ndarray:
+    """For each of 64 * SKETCH bits, whether an odd number of the hashes in a set fall on it."""
+    bits = 64 * SKETCH
+    place = (members >> np.uint64(65 - bits.bit_length())).astype(np.int64)
+    return np.packbits((np.bincount(place, minlength=bits) & 1).astype(bool)).view(np.int64)
+
+
 def _frequent(documents: DataFrame, size: int) -> np.ndarray:
     """The n-grams found in the most documents, counted over all of them, sorted.
 
@@ -134,13 +152,13 @@ def _frequent(documents: DataFrame, size: int) -> np.ndarray:
 
 
 def _signed(documents: DataFrame, size: int, limit: Threshold) -> DataFrame:
-    """Each document's set size, a hash of its set, and its entries for lists and subsets."""
+    """Each document's set size, a hash of its set, its entries for lists and subsets, and the sketch of a listed set."""
     frequent = _frequent(documents, size)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sets = distinct_sets(*shingle_hashes(hash_words(batch["text"]), size))
-            keys, listed, subsets, sides = [], [], [], []
+            keys, listed, subsets, sides, sketches = [], [], [], [], []
             for s in sets:
                 n = len(s)
                 keys.append(int(mix(mix(s + np.uint64(n)).sum(keepdims=True)).view(np.int64)[0]) if n else 0)
@@ -153,11 +171,12 @@ def _signed(documents: DataFrame, size: int, limit: Threshold) -> DataFrame:
                 k, d = _subset_keys(s, limit) if 0 < n <= limit.boundary else ([], [])
                 subsets.append(k)
                 sides.append(d)
+                sketches.append(set_sketch(s) if lists else None)
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()), pa.array(listed, longs),
-                 pa.array(subsets, longs), pa.array(sides, pa.list_(pa.int32()))],
-                names=["doc_id", "n", "set_key", "listed", "subsets", "sides"])
+                 pa.array(subsets, longs), pa.array(sides, pa.list_(pa.int32())), pa.array(sketches, longs)],
+                names=["doc_id", "n", "set_key", "listed", "subsets", "sides", "sketch"])
 
     return staged(documents.select("doc_id", "text").mapInArrow(sign, SIGNED), "ngram-sets")
 
@@ -214,6 +233,18 @@ def _met(pairs: DataFrame, limit: Threshold) -> DataFrame:
             .where(F.col("early") & limit.possible(*places, F.col("met"))).select("a", "b"))
 
 
+def _near_hubs(stars: DataFrame, sketches: DataFrame, limit: Threshold) -> DataFrame:
+    """The pairs (a, b) of a list's member and its hub that can be similar.
+
+    Lists that choose different hubs don't show how often a pair meets, so sketches are compared instead.
+    """
+    early = limit.early(F.col("n"), F.col("at"), F.col("m"), F.col("other_at"))
+    pairs = stars.where(limit.alike(F.col("n"), F.col("m")) & early).select("a", "b", "n", "m").distinct()
+    side = lambda name: sketches.select(F.col("set_key").alias(name), F.col("sketch").alias(f"{name}_sketch"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(limit.close(F.col("n"), F.col("a_sketch"), F.col("m"), F.col("b_sketch"))).select("a", "b"))
+
+
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
     """The components after more links, starting from those found so far."""
     return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
@@ -233,21 +264,26 @@ def similar_documents(documents: DataFrame, size: int, part: int, whole: int) ->
     met = entries.groupBy("gram").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last")).where("first != last")
     lists = staged(entries.join(met.select("gram"), "gram").distinct(), "inverted-lists")
 
+    sketches = staged(signed.where("sketch is not null").select("set_key", "sketch").dropDuplicates(["set_key"]), "sketches")
+
     groups = components(_small_links(signed))
     for again in range(ROUNDS):
         mixed = _mixed_lists(lists, groups)
-        # Lists of one group mostly choose the same member, so few pairs are compared.
+        # Lists of one group mostly choose the same member, so few pairs are compared. A member with few rarer
+        # n-grams before the common one has few changes of its own, so others are the likeliest to be similar to it.
+        chance = F.xxhash64("set_key", F.lit(again))
         hubs = mixed.where("part = most").groupBy("gram").agg(
-            F.min_by(F.struct("set_key", "n", "at"), F.xxhash64("set_key", F.lit(again))).alias("hub"))
+            F.min_by(F.struct("set_key", "n", "at"), chance if again % 2 else F.struct("at", chance)).alias("hub"))
         stars = mixed.where("part != most").join(hubs, "gram").select(
             F.col("set_key").alias("a"), "n", "at", F.col("hub.set_key").alias("b"), F.col("hub.n").alias("m"), F.col("hub.at").alias("other_at"))
-        groups = _joined(groups, _verified(_met(stars, limit), signed, documents, size, limit))
-    mixed = _mixed_lists(lists, groups)
-    others = mixed.select("gram", F.col("set_key").alias("b"), F.col("n").alias("m"), F.col("at").alias("other_at"), F.col("part").alias("other_part"))
+        groups = _joined(groups, _verified(_near_hubs(stars, sketches, limit), signed, documents, size, limit))
+    mixed = _mixed_lists(lists, groups).join(sketches, "set_key")
+    others = mixed.select("gram", F.col("set_key").alias("b"), F.col("n").alias("m"), F.col("at").alias("other_at"), F.col("part").alias("other_part"),
+                          F.col("sketch").alias("other_sketch"))
     # Each pair comes once: from the member outside the largest component, or from the smaller of two such.
     crossing = mixed.where("part != most").withColumnRenamed("set_key", "a").join(others, "gram").where(
         (F.col("part") != F.col("other_part")) & ((F.col("other_part") == F.col("most")) | (F.col("a") < F.col("b")))
-        & limit.alike(F.col("n"), F.col("m")))
+        & limit.alike(F.col("n"), F.col("m")) & limit.close(F.col("n"), F.col("sketch"), F.col("m"), F.col("other_sketch")))
     pairs = crossing.select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), *(
             F.when(F.col("a") < F.col("b"), F.col(x)).otherwise(F.col(y)).alias(x)

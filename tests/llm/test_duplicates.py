@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from mailyard.llm import ngram_join
 from mailyard.llm.embedding_dedup import near_duplicates
 from mailyard.llm.ngram_join import similar_documents
 from mailyard.llm.substring_dedup import compact_windows, repeated_passages, shared_passages, stretch_hashes, stretches_around
@@ -61,6 +62,37 @@ def test_similar_documents_equal_brute_force(spark, size, part, whole):
     assert [tuple(r) for r in got] == [(i, len(s), low[i]) for i, s in sets.items()]
 
 
+def test_a_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
+    rng, words = np.random.default_rng(3), prose(150, 4).split()
+    texts = []
+    for i in range(300):
+        copy = list(words)
+        for k, place in enumerate(rng.choice(150, int(rng.integers(2, 4)), replace=False)):
+            copy[place] = f"changed{i}x{k}"
+        texts.append(" ".join(copy))
+    sets = [{tuple(w[k:k + 4]) for k in range(147)} for w in map(str.split, texts)]
+    links = [(a, b) for a, b in combinations(range(300), 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    compared, verified = [], ngram_join._verified
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(ngram_join, "_verified", counted)
+    low = lowest_reachable(range(300), links)
+    assert {r["doc_id"]: r["component_id"] for r in similar_documents(table(spark, texts), 4, 85, 100).collect()} == low
+    assert sum(compared) < 10 * len(texts)
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_in_members():
+    rng = np.random.default_rng(8)
+    for size in (1, 20, 3000):
+        members = np.unique(rng.integers(0, 1 << 64, size, np.uint64))
+        other = np.unique(np.concatenate([members[size // 9:], rng.integers(0, 1 << 64, size // 7, np.uint64)]))
+        bits = np.bitwise_count(ngram_join.set_sketch(members) ^ ngram_join.set_sketch(other)).sum()
+        assert bits <= len(np.setxor1d(members, other))
+
+
 def test_similar_documents_of_no_documents(spark):
     assert similar_documents(table(spark, []), 4, 85, 100).count() == 0
 
