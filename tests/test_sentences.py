@@ -12,6 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from mailyard.operators import sentences as operator
 from mailyard.operators.sentences import classify, fit_neural_classifier, fit_word_vectors, sentence_vectors, words_of
 from mailyard.operators.spam import paired_comparison
 from mailyard.plans import spam
@@ -40,6 +41,16 @@ def test_texts_on_one_subject_lie_closer(spark):
     assert set(weights) == {*SUBJECTS[0], *SUBJECTS[1], *"the of and to a".split()} and weights["the"] < weights["ship"] < 1
 
 
+def test_word_vectors_are_learnt_on_all_cores(spark, monkeypatch):
+    assert [operator.learning_tasks(words, 12) for words in (1, 250_000, 4_000_000, 60_000_000, 60_000_001)] == [1, 2, 12, 12, 24]
+    monkeypatch.setattr(operator, "LEAST_WORDS", 2000)
+    words = fit_word_vectors(spark.createDataFrame(sentences(600, 1), "subject int, text string"), dimensions=20)
+    vectors = {r["word"]: np.array(r["vector"]) for r in words.collect()}
+    x = np.array([vectors[w] for subject in SUBJECTS for w in subject])
+    x = (x - x.mean(0)) / np.linalg.norm(x - x.mean(0), axis=1, keepdims=True)
+    assert (x @ x.T)[:8, :8].mean() > 0.3 > 0 > (x @ x.T)[:8, 8:].mean()
+
+
 def test_odd_texts_get_vectors(spark):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, " ,. "), (4, "Ship SHIP été 7"), (4, "Ship SHIP été 7")], "id long, text string")
     assert [r[0] for r in odd.orderBy("id").select(words_of(F.col("text"))).collect()] == [[], [], [], *[["ship", "ship", "été", "7"]] * 2]
